@@ -10,6 +10,7 @@ from towerflow.operators import metrics as M
 from towerflow.operators.enrich import enrich
 from towerflow.operators.quota import hourly_usage, over_quota
 from towerflow.plans import inputs
+from towerflow.plans.sql_common import ARCHIVE_HOURLY
 from towerflow.schemas import ANTENNA_BYTES, APP_BYTES, EMAIL_BYTES, USER_BYTES
 from towerflow.sources.archive import scan_hour
 
@@ -61,3 +62,36 @@ def hourly_user_usage(spark: SparkSession, root: str) -> DataFrame:
 def quota_violations(spark: SparkSession, root: str) -> DataFrame:
     """Devices whose hourly usage exceeded their quota, as (email, usage, quota, hour)."""
     return over_quota(hourly_user_usage(spark, root))
+
+
+# Reference SQL of the jobs above (see towerflow.plans.sql_common).
+
+USER_DIMENSION_SQL = "SELECT id, name, email, quota FROM user_metadata"
+
+ENRICH_EVENTS_SQL = """
+SELECT a."timestamp", a.id, a.antenna_id, a.app, a.bytes, u.name, u.email, u.quota
+FROM event_archive a JOIN user_metadata u ON a.id = u.id
+"""
+
+ARCHIVE_HOUR_SCAN_SQL = """
+SELECT "timestamp", id, antenna_id, app, bytes, year, month, day, hour
+FROM event_archive WHERE year = 2026 AND month = 3 AND day = 10 AND hour = 19
+"""
+
+METRICS_HOURLY_SQL = ARCHIVE_HOURLY + "\nSELECT \"timestamp\", id, value, type FROM mh"
+
+
+def _family_sql(base: str, label: str, relation: str) -> str:
+    return base + f"\nSELECT \"timestamp\", id, value, type FROM {relation} WHERE type = '{label}'"
+
+
+ANTENNA_BYTES_HOURLY_SQL = _family_sql(ARCHIVE_HOURLY, ANTENNA_BYTES, "mh")
+APP_BYTES_HOURLY_SQL = _family_sql(ARCHIVE_HOURLY, APP_BYTES, "mh")
+USER_BYTES_HOURLY_SQL = _family_sql(ARCHIVE_HOURLY, USER_BYTES, "mh")
+EMAIL_BYTES_HOURLY_SQL = _family_sql(ARCHIVE_HOURLY, EMAIL_BYTES, "mh")
+
+HOURLY_USER_USAGE_SQL = ARCHIVE_HOURLY + '\nSELECT "timestamp", id, email, quota, usage FROM usage'
+
+QUOTA_VIOLATIONS_SQL = (
+    ARCHIVE_HOURLY + '\nSELECT email, usage, quota, "timestamp" FROM usage WHERE usage > quota'
+)

@@ -15,6 +15,7 @@ from towerflow.operators.quality import outcome_summary, validate
 from towerflow.operators.serving import reconcile, serving_view as serve
 from towerflow.plans import inputs
 from towerflow.plans.batch_queries import metrics_hourly
+from towerflow.plans.sql_common import DECODED_TOPIC, FIVE_MINUTE, bucket, hourly_over
 from towerflow.schemas import ANTENNA_BYTES, APP_BYTES, USER_BYTES
 
 
@@ -101,3 +102,84 @@ def serving_view(spark: SparkSession, root: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """(hour, family, id) rows where batch and speed totals differ."""
     return reconcile(metrics_hourly(spark, root), rollup_hourly(spark, root))
+
+
+# Reference SQL of the jobs above (see towerflow.plans.sql_common).
+
+DECODE_EVENTS_SQL = (
+    "WITH " + DECODED_TOPIC
+    + '\nSELECT "partition", "offset", "timestamp", id, antenna_id, app, bytes FROM decoded'
+)
+
+_REASON = """
+CASE WHEN NOT is_obj THEN 'not_json'
+     WHEN "timestamp" IS NULL THEN 'bad_timestamp'
+     WHEN epoch_us("timestamp") - epoch_us(arrived_at) > 3600000000 THEN 'future_timestamp'
+     WHEN id IS NULL OR id = '' THEN 'bad_id'
+     WHEN antenna_id IS NULL THEN 'bad_antenna'
+     WHEN app IS NULL THEN 'bad_app'
+     WHEN bytes IS NULL OR bytes < 0 THEN 'bad_bytes'
+END"""
+
+VALIDATE_EVENTS_SQL = (
+    "WITH " + DECODED_TOPIC + f'\nSELECT "partition", "offset", {_REASON} AS reason FROM decoded'
+)
+
+VALIDATION_SUMMARY_SQL = "WITH " + DECODED_TOPIC + f""",
+outcomes AS (
+  SELECT {bucket('arrived_at', 3600)} AS hour, coalesce({_REASON}, 'valid') AS reason FROM decoded
+), counted AS (
+  SELECT hour, reason, count(*) AS records FROM outcomes GROUP BY 1, 2
+)
+SELECT hour, reason, records, records / sum(records) OVER (PARTITION BY hour) AS share FROM counted"""
+
+DEDUPE_EVENTS_SQL = "WITH " + DECODED_TOPIC + """
+SELECT "partition", "offset", "timestamp", id, antenna_id, app, bytes FROM decoded
+QUALIFY row_number() OVER (PARTITION BY "key", "value" ORDER BY arrived_at, "partition", "offset") = 1"""
+
+UNKNOWN_DEVICE_EVENTS_SQL = "WITH " + DECODED_TOPIC + """
+SELECT id, count(*) AS records, CAST(sum(bytes) AS BIGINT) AS total_bytes,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM decoded
+WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM user_metadata WHERE id IS NOT NULL)
+GROUP BY id"""
+
+LATE_EVENTS_SQL = "WITH " + DECODED_TOPIC + f"""
+SELECT "partition", "offset", "timestamp" AS event_time, {bucket('"timestamp"', 300)} AS window_start,
+       arrived_at
+FROM decoded
+WHERE "timestamp" IS NOT NULL
+  AND epoch_us(arrived_at) >= epoch_us({bucket('"timestamp"', 300)}) + 360000000"""
+
+LATE_HOURS_SQL = "WITH " + DECODED_TOPIC + f"""
+SELECT {bucket('"timestamp"', 3600)} AS hour, count(*) AS late_records,
+       CAST(sum(bytes) AS BIGINT) AS late_bytes, max(arrived_at) AS last_arrival
+FROM decoded
+WHERE "timestamp" IS NOT NULL
+  AND epoch_us(arrived_at) >= epoch_us({bucket('"timestamp"', 3600)}) + 4200000000
+GROUP BY 1"""
+
+METRICS_5M_SQL = "WITH " + FIVE_MINUTE + '\nSELECT "timestamp", id, value, type FROM m5'
+ANTENNA_BYTES_5M_SQL = "WITH " + FIVE_MINUTE + f"\nSELECT \"timestamp\", id, value, type FROM m5 WHERE type = '{ANTENNA_BYTES}'"
+USER_BYTES_5M_SQL = "WITH " + FIVE_MINUTE + f"\nSELECT \"timestamp\", id, value, type FROM m5 WHERE type = '{USER_BYTES}'"
+APP_BYTES_5M_SQL = "WITH " + FIVE_MINUTE + f"\nSELECT \"timestamp\", id, value, type FROM m5 WHERE type = '{APP_BYTES}'"
+ROLLUP_HOURLY_SQL = "WITH " + FIVE_MINUTE + '\nSELECT "timestamp", id, value, type FROM rolled'
+
+_BOTH_LAYERS = "WITH " + FIVE_MINUTE + "," + hourly_over("event_archive")
+
+SERVING_VIEW_SQL = _BOTH_LAYERS + """
+SELECT "timestamp", id, value, type, 'batch' AS layer FROM mh
+UNION ALL
+SELECT "timestamp", id, value, type, 'speed' AS layer FROM rolled
+WHERE "timestamp" NOT IN (SELECT DISTINCT "timestamp" FROM mh)"""
+
+LAYER_RECONCILIATION_SQL = _BOTH_LAYERS + """,
+common AS (SELECT DISTINCT "timestamp" FROM mh INTERSECT SELECT DISTINCT "timestamp" FROM rolled),
+b AS (SELECT * FROM mh WHERE type <> 'email_bytes_total' AND "timestamp" IN (SELECT "timestamp" FROM common)),
+s AS (SELECT * FROM rolled WHERE "timestamp" IN (SELECT "timestamp" FROM common))
+SELECT coalesce(b."timestamp", s."timestamp") AS "timestamp", coalesce(b.type, s.type) AS type,
+       CASE WHEN b.type IS NOT NULL THEN b.id ELSE s.id END AS id,
+       b.value AS batch_value, s.value AS speed_value
+FROM b FULL OUTER JOIN s
+  ON b."timestamp" = s."timestamp" AND b.type = s.type AND b.id IS NOT DISTINCT FROM s.id
+WHERE b.value IS DISTINCT FROM s.value"""
