@@ -6,7 +6,7 @@ bytes (nulls ignored; null when every input is null).  Keys are used exactly
 as stored, and a null key is a group of its own.
 
 All families of one input are computed by a single aggregate: the rows are
-unpivoted into ``(type, id)`` pairs (an ``Expand`` node) and grouped once by
+unpivoted into ``(type, id)`` pairs and grouped once by
 ``(window, type, id)``.  Spark aggregates each task's rows before the shuffle,
 so a hot antenna, app or device sends one row per window per task.
 """
@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerflow.functions.time import window_start
 from towerflow.schemas import (
     BATCH_WINDOW,
     EMAIL_BYTES,
@@ -30,33 +29,31 @@ from towerflow.schemas import (
 def unpivot_families(events: DataFrame, families: dict[str, str], value: str = "bytes") -> DataFrame:
     """One ``(timestamp, type, id, value)`` row per input row and family.
 
-    ``families`` maps a label to the column that keys it.
+    ``families`` maps a label to the column that keys it.  The rows are
+    generated with ``inline`` over an array of ``(type, id)`` pairs; unlike
+    ``unpivot`` this keeps the event-time column's watermark on a stream.
     """
-    labels = list(families)
-    columns = [families[label] for label in labels]
-    keyed = events.select(
-        "timestamp",
-        F.col(value).alias("value"),
-        *[F.col(c).cast("string").alias(f"_k{i}") for i, c in enumerate(columns)],
+    pairs = F.array(
+        *[
+            F.struct(F.lit(label).alias("type"), F.col(column).cast("string").alias("id"))
+            for label, column in families.items()
+        ]
     )
-    stacked = keyed.unpivot(
-        ["timestamp", "value"],
-        [f"_k{i}" for i in range(len(columns))],
-        "_family",
-        "id",
+    return events.select("timestamp", F.col(value).alias("value"), F.inline(pairs)).select(
+        "timestamp", "type", "id", "value"
     )
-    label_of = F.create_map(
-        *[x for i, label in enumerate(labels) for x in (F.lit(f"_k{i}"), F.lit(label))]
-    )
-    return stacked.select("timestamp", label_of[F.col("_family")].alias("type"), "id", "value")
 
 
 def window_totals(rows: DataFrame, size: str) -> DataFrame:
-    """Sum ``value`` per (window of ``size``, type, id); null times are skipped."""
+    """Sum ``value`` per (window of ``size``, type, id); null times are skipped.
+
+    Grouping is on the ``window`` struct itself so that, on a stream with a
+    watermark, Spark knows when each group is final and can emit it once.
+    """
     return (
-        rows.groupBy(window_start("timestamp", size).alias("timestamp"), "type", "id")
+        rows.groupBy(F.window("timestamp", size).alias("window"), "type", "id")
         .agg(F.sum("value").alias("value"))
-        .select(*METRIC_COLUMNS)
+        .select(F.col("window.start").alias("timestamp"), "id", "value", "type")
     )
 
 

@@ -49,7 +49,12 @@ def scan_hour(archive: DataFrame, hour: datetime) -> DataFrame:
 def scan_hours(archive: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Rows of the archived UTC hours in ``[start, end)``, pruned by partition."""
     s, e = to_utc(start), to_utc(end)
-    key = F.col("year") * 1_000_000 + F.col("month") * 10_000 + F.col("day") * 100 + F.col("hour")
+    key = (
+        F.col("year").cast("bigint") * 1_000_000
+        + F.col("month") * 10_000
+        + F.col("day") * 100
+        + F.col("hour")
+    )
 
     def as_key(t: datetime) -> int:
         return t.year * 1_000_000 + t.month * 10_000 + t.day * 100 + t.hour
