@@ -20,6 +20,7 @@ from towerflow.operators.metrics import hourly_metrics
 from towerflow.operators.quota import quota_violations
 from towerflow.plans import inputs
 from towerflow.plans.batch_queries import DEFAULT_HOUR
+from towerflow.plans.sql_common import ARCHIVE_HOURLY, DECODED_TOPIC, hourly_over
 from towerflow.schemas import EVENT_COLUMNS, METRIC_SCHEMA, QUOTA_SCHEMA
 from towerflow.session import new_work_dir
 from towerflow.sinks.tables import HourlyTable, hours_between
@@ -175,3 +176,27 @@ def topic_metrics_hourly(spark: SparkSession, root: str) -> DataFrame:
 def topic_quota_violations(spark: SparkSession, root: str) -> DataFrame:
     """End to end: archive the topic, batch every archived hour, read user_quota_limit."""
     return _topic_through_archive(spark, root).user_quota_limit.read(spark)
+
+
+# Reference SQL of the jobs above (see towerflow.plans.sql_common).
+
+BATCH_JOB_SQL = (
+    ARCHIVE_HOURLY
+    + "\nSELECT \"timestamp\", id, value, type FROM mh WHERE \"timestamp\" = TIMESTAMPTZ '2026-03-10 19:00:00+00'"
+)
+
+BATCH_JDBC_SINK_SQL = ARCHIVE_HOURLY + """
+SELECT email, usage, quota, "timestamp" FROM usage
+WHERE usage > quota AND "timestamp" = TIMESTAMPTZ '2026-03-10 19:00:00+00'"""
+
+BATCH_BACKFILL_SQL = ARCHIVE_HOURLY + """
+SELECT "timestamp", id, value, type FROM mh
+WHERE "timestamp" >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2026-03-15 00:00:00+00'"""
+
+_TOPIC_HOURLY = "WITH " + DECODED_TOPIC + "," + hourly_over("decoded")
+
+TOPIC_METRICS_HOURLY_SQL = _TOPIC_HOURLY + '\nSELECT "timestamp", id, value, type FROM mh'
+
+TOPIC_QUOTA_VIOLATIONS_SQL = (
+    _TOPIC_HOURLY + '\nSELECT email, usage, quota, "timestamp" FROM usage WHERE usage > quota'
+)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from towerflow.operators.enrich import enrich
 from towerflow.plans import inputs
+from towerflow.plans.sql_common import DECODED_TOPIC, ENRICHED_TOPIC, FIVE_MINUTE, bucket
 from towerflow.schemas import ANTENNA_BYTES, APP_BYTES, METRIC_SCHEMA, USER_BYTES
 from towerflow.session import new_work_dir, use_utc
 from towerflow.sinks.tables import BatchKeyedTable
@@ -105,3 +106,35 @@ def speed_job(spark: SparkSession, root: str) -> DataFrame:
         available_now=True,
     )
     return BatchKeyedTable(f"{work}/bytes", METRIC_SCHEMA).read(spark)
+
+
+# Reference SQL of the jobs above (see towerflow.plans.sql_common).
+
+ARCHIVE_EVENTS_SQL = "WITH " + DECODED_TOPIC + """
+SELECT "timestamp", id, antenna_id, app, bytes,
+       CAST(year(timezone('UTC', "timestamp")) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', "timestamp")) AS INTEGER) AS month,
+       CAST(day(timezone('UTC', "timestamp")) AS INTEGER) AS day,
+       CAST(hour(timezone('UTC', "timestamp")) AS INTEGER) AS hour
+FROM decoded"""
+
+STREAM_ENRICH_EVENTS_SQL = (
+    "WITH " + ENRICHED_TOPIC
+    + '\nSELECT "timestamp", id, antenna_id, app, bytes, name, email, quota FROM enriched'
+)
+
+STREAM_METRICS_5M_SQL = "WITH " + FIVE_MINUTE + '\nSELECT "timestamp", id, value, type FROM closed5'
+STREAM_ANTENNA_BYTES_5M_SQL = STREAM_METRICS_5M_SQL + f" WHERE type = '{ANTENNA_BYTES}'"
+STREAM_USER_BYTES_5M_SQL = STREAM_METRICS_5M_SQL + f" WHERE type = '{USER_BYTES}'"
+STREAM_APP_BYTES_5M_SQL = STREAM_METRICS_5M_SQL + f" WHERE type = '{APP_BYTES}'"
+STREAM_JDBC_SINK_SQL = STREAM_METRICS_5M_SQL
+SPEED_JOB_SQL = STREAM_METRICS_5M_SQL
+
+STREAM_QUOTA_VIOLATIONS_SQL = "WITH " + ENRICHED_TOPIC + f""",
+usage AS (
+  SELECT {bucket('"timestamp"', 3600)} AS "timestamp", id, email, quota, CAST(sum(bytes) AS BIGINT) AS usage
+  FROM enriched WHERE "timestamp" IS NOT NULL GROUP BY 1, 2, 3, 4
+)
+SELECT email, usage, quota, "timestamp" FROM usage
+WHERE usage > quota
+  AND epoch_us("timestamp") + 3600000000 <= (SELECT epoch_us(max("timestamp")) - 60000000 FROM enriched)"""
