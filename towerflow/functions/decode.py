@@ -84,14 +84,25 @@ def decode_records(records: DataFrame, keep: list | None = None) -> DataFrame:
     """Decode the ``value`` column of topic records into the five event fields.
 
     ``keep`` lists record columns (names or aliased columns, e.g. the arrival
-    time) to carry along in front.  Works on static and streaming frames.  The
-    parse runs in its own projection so that it is evaluated once per record.
+    time) to carry along in front.  Works on static and streaming frames.
+
+    The parse is produced by a one-row ``inline`` generator.  Filters that the
+    optimizer infers downstream (a join's ``id IS NOT NULL``, a window's
+    ``timestamp IS NOT NULL``) cannot be pushed below a generator, so they do
+    not copy ``from_json`` into the filter: every payload is parsed once.
     """
     keep = [F.col(c) if isinstance(c, str) else c for c in (keep or [])]
+    text = payload_text(F.col("value"))
     parsed = records.select(
         *keep,
-        payload_text(F.col("value")).alias("_text"),
-        F.from_json(payload_text(F.col("value")), PAYLOAD_SCHEMA, JSON_OPTIONS).alias("_p"),
+        F.inline(
+            F.array(
+                F.struct(
+                    text.alias("_text"),
+                    F.from_json(text, PAYLOAD_SCHEMA, JSON_OPTIONS).alias("_p"),
+                )
+            )
+        ),
     )
     kept = [c for c in parsed.columns if c not in ("_text", "_p")]
     return parsed.select(

@@ -79,21 +79,35 @@ def hourly_metrics(events: DataFrame, users: DataFrame, size: str = BATCH_WINDOW
     """The batch layer's metrics over archived events.
 
     Antenna, app and device families cover every event, known device or not.
-    The e-mail family covers events of known devices: it joins the hourly
-    per-device totals, not the raw events, to the user table (one row per
-    user row, so a repeated user row counts again) and adds them up per
-    e-mail.  Joining after aggregating keeps the join input small even when
-    one device sends a large share of all traffic.
+    The e-mail family covers events of known devices, one row per matching
+    user row (a repeated user row counts again), added up per e-mail.
+
+    The plan scans the events once.  The three event families are summed
+    first; each per-device total is then left-joined to the list of that
+    device's user e-mails (one list per id, so the join never multiplies
+    rows) and expanded into one extra e-mail row per list entry.  A second
+    aggregate over these already-summed rows adds devices up per e-mail.
+    Both shuffles carry aggregated rows, never raw events, and the join
+    input is one row per device and hour even when a device is hot.
     """
     speed = family_metrics(events, size, SPEED_FAMILIES)
-    per_device = speed.where(F.col("type") == F.lit(USER_BYTES))
-    by_email = (
-        per_device.join(users.select("id", "email"), "id", "inner")
-        .groupBy("timestamp", "email")
+    emails = users.groupBy("id").agg(F.collect_list(F.struct("email")).alias("_emails"))
+    tagged = speed.join(
+        emails,
+        (speed["id"] == emails["id"]) & (speed["type"] == F.lit(USER_BYTES)),
+        "left",
+    ).select(speed["timestamp"], speed["type"], speed["id"], speed["value"], emails["_emails"])
+    own = F.array(F.struct(F.col("type").alias("type"), F.col("id").alias("id")))
+    by_email = F.transform(
+        F.coalesce(F.col("_emails"), F.array()),
+        lambda u: F.struct(F.lit(EMAIL_BYTES).alias("type"), u["email"].alias("id")),
+    )
+    rows = tagged.select("timestamp", "value", F.inline(F.concat(own, by_email)))
+    return (
+        rows.groupBy("timestamp", "type", "id")
         .agg(F.sum("value").alias("value"))
-        .select("timestamp", F.col("email").alias("id"), "value", F.lit(EMAIL_BYTES).alias("type"))
+        .select(*METRIC_COLUMNS)
     )
-    return speed.unionByName(by_email)
 
 
 def rollup(metrics: DataFrame, size: str = BATCH_WINDOW) -> DataFrame:

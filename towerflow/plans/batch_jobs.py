@@ -121,6 +121,14 @@ def run_all_hours(spark: SparkSession, archive_path: str, users: DataFrame, tabl
     return hours
 
 
+def metrics_hourly_for(spark: SparkSession, root: str, start: datetime, end: datetime | None = None) -> DataFrame:
+    """Hourly metrics of the archive restricted to ``[start, end)`` (default: one hour)."""
+    end = end or start + timedelta(hours=1)
+    events = read_archive(spark, f"{root.rstrip('/')}/{inputs.ARCHIVE}.parquet").select(*EVENT_COLUMNS)
+    result = hourly_metrics(events, inputs.users(spark, root))
+    return result.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
+
+
 def _hour_key(hour: datetime) -> list[int]:
     return hours_between(hour, hour + timedelta(microseconds=1))
 
