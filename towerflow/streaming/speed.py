@@ -66,6 +66,16 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
+def spread_by_hour(events: DataFrame, writers: int) -> DataFrame:
+    """Hash-partition calendar-tagged rows by hour and one of ``writers`` salts.
+
+    Bounds the files written per hour to ``writers`` at the price of a
+    shuffle of the event stream.
+    """
+    salt = F.pmod(F.xxhash64(*EVENT_COLUMNS), F.lit(writers))
+    return events.repartition(*[F.col(c) for c in CALENDAR_COLUMNS], salt)
+
+
 def start_archive(
     events: DataFrame,
     archive_path: str,
@@ -73,14 +83,24 @@ def start_archive(
     available_now: bool = False,
     interval: str | None = None,
     name: str | None = None,
+    writers: int | None = None,
 ) -> StreamingQuery:
     """Archive decoded events as Parquet partitioned by year/month/day/hour.
 
     Rows whose event time did not decode land in the default partition.
+
+    By default the write keeps the source's partitioning: no shuffle, and each
+    task writes one file per hour it holds.  In steady state a micro-batch
+    spans one or two hours; bound catch-up batches with the source's
+    ``maxOffsetsPerTrigger`` (or ``maxFilesPerTrigger``) so they do too.
+    ``writers`` instead hash-partitions every hour over that many tasks, which
+    caps files per hour when batches must span many hours.
     """
+    tagged = with_calendar(events)
+    if writers:
+        tagged = spread_by_hour(tagged, writers)
     writer = (
-        with_calendar(events)
-        .writeStream.format("parquet")
+        tagged.writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*CALENDAR_COLUMNS)
         .option("path", archive_path)
