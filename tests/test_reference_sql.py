@@ -27,6 +27,7 @@ BATCH_CASES = [
     (Q.unknown_device_events, Q.UNKNOWN_DEVICE_EVENTS_SQL),
     (Q.late_events, Q.LATE_EVENTS_SQL),
     (Q.late_hours, Q.LATE_HOURS_SQL),
+    (Q.late_events_by_antenna, Q.LATE_EVENTS_BY_ANTENNA_SQL),
     (Q.metrics_5m, Q.METRICS_5M_SQL),
     (Q.antenna_bytes_5m, Q.ANTENNA_BYTES_5M_SQL),
     (Q.user_bytes_5m, Q.USER_BYTES_5M_SQL),

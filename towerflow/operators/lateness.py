@@ -42,6 +42,31 @@ def late_records(
     )
 
 
+def late_by_antenna(
+    decoded: DataFrame,
+    size: str = SPEED_WINDOW,
+    size_minutes: int = 5,
+    delay_minutes: int = 1,
+) -> DataFrame:
+    """Late records per antenna and event hour, with their bytes and worst delay.
+
+    Late has the meaning of ``late_records``.  Antennas whose clocks or links
+    lag show up with many late records; a null antenna is its own group.
+    """
+    start = window_start("timestamp", size)
+    closes = F.unix_micros(start) + F.lit(_micros(size_minutes + delay_minutes))
+    return (
+        decoded.where(F.col("timestamp").isNotNull())
+        .where(F.unix_micros("arrived_at") >= closes)
+        .groupBy(hour_start(F.col("timestamp")).alias("hour"), "antenna_id")
+        .agg(
+            F.count(F.lit(1)).alias("late_records"),
+            F.sum("bytes").alias("late_bytes"),
+            F.max(seconds_between(F.col("arrived_at"), F.col("timestamp"))).alias("max_delay"),
+        )
+    )
+
+
 def late_hours(decoded: DataFrame, wait_minutes: int = 10) -> DataFrame:
     """Event hours that got records after their batch run (hour end + wait)."""
     hour = hour_start(F.col("timestamp"))
@@ -59,29 +84,64 @@ def late_hours(decoded: DataFrame, wait_minutes: int = 10) -> DataFrame:
     )
 
 
+# Grid of percentages used to read small groups at an exact rank.
+RANK_GRID = 2000
+
+
+def nearest_rank_quantiles(values: str, percentages, accuracy: int = 10_000):
+    """Aggregate expressions: the count and, per percentage q, a value near rank q*n.
+
+    ``percentile_approx`` answers a percentage q with the value at rank
+    ceil(q*n).  For small groups that can be a whole rank above q*n, so the
+    sketch is also read on a fine grid of percentages; a group with fewer
+    than ``RANK_GRID / 2`` values takes, for each q, the grid point strictly
+    inside the percentage interval of the nearest rank round(q*n).  Larger
+    groups take q itself, whose rank error (below 1 + n/accuracy) is far
+    inside 1% of n.  One mergeable sketch per group: nothing is gathered.
+
+    Returns ``(sketch, picks)``: aggregate the sketch as ``_sketch`` next to
+    the group's count as ``_n``, then select ``picks`` (one column per
+    percentage); see ``delay_quantiles``.
+    """
+    grid = [i / RANK_GRID for i in range(RANK_GRID + 1)]
+    sketch = F.percentile_approx(values, grid + list(percentages), accuracy)
+    n = F.col("_n")
+    picks = []
+    for j, q in enumerate(percentages):
+        rank = F.least(F.greatest(F.round(F.lit(q) * n), F.lit(1)), n)
+        cell = F.floor(F.lit(RANK_GRID) * (rank - F.lit(0.5)) / n).cast("int")
+        direct = F.col("_sketch")[RANK_GRID + 1 + j]
+        picks.append(F.when(n >= F.lit(RANK_GRID // 2), direct).otherwise(F.col("_sketch")[cell]))
+    return sketch, picks
+
+
 def delay_quantiles(
     decoded: DataFrame,
     percentages: tuple[float, ...] = (0.5, 0.9, 0.99),
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """Per event hour: record count, approximate delay percentiles and maximum delay.
+    """Per event hour: record count, delay percentiles near rank q*n, and maximum delay.
 
-    ``percentile_approx`` keeps a mergeable sketch per group, so the hours are
-    summarised map-side; ``accuracy`` bounds the rank error at 1/accuracy.
+    The delay is arrival minus event time in seconds (negative when stamped
+    ahead).  Percentiles come from a ``percentile_approx`` sketch per hour,
+    built map-side and merged, so a hot hour is never gathered in one task.
     """
     delay = seconds_between(F.col("arrived_at"), F.col("timestamp"))
-    quantiles = F.percentile_approx("delay", list(percentages), accuracy)
+    sketch, picks = nearest_rank_quantiles("delay", percentages, accuracy)
     names = [f"p{int(round(p * 100))}" for p in percentages]
     summary = (
         decoded.where(F.col("timestamp").isNotNull())
         .select(hour_start(F.col("timestamp")).alias("hour"), delay.alias("delay"))
         .groupBy("hour")
         .agg(
-            F.count(F.lit(1)).alias("records"),
-            quantiles.alias("_q"),
+            F.count(F.lit(1)).alias("_n"),
+            sketch.alias("_sketch"),
             F.max("delay").alias("max_delay"),
         )
     )
     return summary.select(
-        "hour", "records", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)], "max_delay"
+        "hour",
+        F.col("_n").alias("records"),
+        *[pick.alias(name) for pick, name in zip(picks, names)],
+        "max_delay",
     )

@@ -10,7 +10,12 @@ from towerflow.operators import metrics as M
 from towerflow.operators.dedupe import first_deliveries
 from towerflow.operators.devices import unknown_devices
 from towerflow.operators.enrich import enrich
-from towerflow.operators.lateness import delay_quantiles, late_hours as late_hours_of, late_records
+from towerflow.operators.lateness import (
+    delay_quantiles,
+    late_by_antenna,
+    late_records,
+)
+from towerflow.operators.lateness import late_hours as late_hours_of
 from towerflow.operators.quality import outcome_summary, validate
 from towerflow.operators.serving import reconcile, serving_view as serve
 from towerflow.plans import inputs
@@ -63,6 +68,11 @@ def late_hours(spark: SparkSession, root: str) -> DataFrame:
     return late_hours_of(inputs.decoded_topic(spark, root))
 
 
+def late_events_by_antenna(spark: SparkSession, root: str) -> DataFrame:
+    """Late records per antenna and event hour: count, bytes and worst delay in seconds."""
+    return late_by_antenna(inputs.decoded_topic(spark, root))
+
+
 def arrival_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate arrival-delay percentiles per event hour."""
     return delay_quantiles(inputs.decoded_topic(spark, root))
@@ -159,6 +169,15 @@ WHERE "timestamp" IS NOT NULL
   AND epoch_us(arrived_at) >= epoch_us({bucket('"timestamp"', 3600)}) + 4200000000
 GROUP BY 1"""
 
+LATE_EVENTS_BY_ANTENNA_SQL = "WITH " + DECODED_TOPIC + f"""
+SELECT {bucket('"timestamp"', 3600)} AS hour, antenna_id, count(*) AS late_records,
+       CAST(sum(bytes) AS BIGINT) AS late_bytes,
+       max((epoch_us(arrived_at) - epoch_us("timestamp")) / 1000000.0) AS max_delay
+FROM decoded
+WHERE "timestamp" IS NOT NULL
+  AND epoch_us(arrived_at) >= epoch_us({bucket('"timestamp"', 300)}) + 360000000
+GROUP BY 1, 2"""
+
 METRICS_5M_SQL = "WITH " + FIVE_MINUTE + '\nSELECT "timestamp", id, value, type FROM m5'
 ANTENNA_BYTES_5M_SQL = "WITH " + FIVE_MINUTE + f"\nSELECT \"timestamp\", id, value, type FROM m5 WHERE type = '{ANTENNA_BYTES}'"
 USER_BYTES_5M_SQL = "WITH " + FIVE_MINUTE + f"\nSELECT \"timestamp\", id, value, type FROM m5 WHERE type = '{USER_BYTES}'"
