@@ -133,3 +133,31 @@ def test_speed_layer_restart_loses_and_duplicates_nothing(spark, data_dir, tmp_p
     assert expected.exceptAll(archived).count() == 0
     metrics = table.read(spark)
     assert metrics.count() == metrics.select("timestamp", "type", "id").distinct().count()
+
+
+def test_enrichment_follows_user_table_edits(spark, tmp_path):
+    from towerflow.schemas import ENRICHED_SCHEMA
+    from towerflow.streaming.enrichment import start_fresh_enrichment
+
+    users_path = str(tmp_path / "users")
+    spark.createDataFrame([("u1", "One", "old@example.com", 100)], USER_SCHEMA).write.parquet(users_path)
+    topic = tmp_path / "topic"
+    files = write_batches(spark, str(tmp_path / "all"), [[record(0, at(10, 0), "u1", 1)], [record(1, at(10, 1), "u1", 2)]])
+    table = BatchKeyedTable(str(tmp_path / "enriched"), ENRICHED_SCHEMA)
+
+    def run():
+        events = decode_records(stream_topic_files(spark, str(topic)))
+        query = start_fresh_enrichment(
+            events, lambda: spark.read.parquet(users_path), table, str(tmp_path / "cp"), available_now=True
+        )
+        speed.await_all([query])
+
+    topic.mkdir()
+    shutil.copy2(files[0], topic)
+    run()
+    # An operator edits the user's e-mail; only later events see it.
+    spark.createDataFrame([("u1", "One", "new@example.com", 100)], USER_SCHEMA).write.mode("overwrite").parquet(users_path)
+    shutil.copy2(files[1], topic)
+    run()
+    got = sorted((r.bytes, r.email) for r in table.read(spark).collect())
+    assert got == [(1, "old@example.com"), (2, "new@example.com")]

@@ -84,3 +84,13 @@ SPEED_FAMILIES = {ANTENNA_BYTES: "antenna_id", USER_BYTES: "id", APP_BYTES: "app
 SPEED_WINDOW = "5 minutes"
 BATCH_WINDOW = "1 hour"
 WATERMARK_DELAY = "1 minute"
+
+# Decoded events with their user's name, e-mail and quota.
+ENRICHED_SCHEMA = T.StructType(
+    list(EVENT_SCHEMA.fields)
+    + [
+        T.StructField("name", T.StringType()),
+        T.StructField("email", T.StringType()),
+        T.StructField("quota", T.LongType()),
+    ]
+)
