@@ -81,16 +81,20 @@ def hourly_metrics(events: DataFrame, users: DataFrame, size: str = BATCH_WINDOW
     Antenna, app and device families cover every event, known device or not.
     The e-mail family covers events of known devices, one row per matching
     user row (a repeated user row counts again), added up per e-mail.
+    """
+    return with_email_family(family_metrics(events, size, SPEED_FAMILIES), users)
+
+
+def with_email_family(speed: DataFrame, users: DataFrame) -> DataFrame:
+    """Add e-mail totals to already aggregated antenna/device/app metric rows.
 
-    The plan scans the events once.  The three event families are summed
-    first; each per-device total is then left-joined to the list of that
-    device's user e-mails (one list per id, so the join never multiplies
-    rows) and expanded into one extra e-mail row per list entry.  A second
-    aggregate over these already-summed rows adds devices up per e-mail.
-    Both shuffles carry aggregated rows, never raw events, and the join
-    input is one row per device and hour even when a device is hot.
+    Each per-device total is left-joined to the list of that device's user
+    e-mails (one list per id, so the join never multiplies rows) and expanded
+    into one extra e-mail row per list entry.  A second aggregate over these
+    summed rows adds devices up per e-mail.  Both shuffles carry aggregated
+    rows, never raw events, and the join input is one row per device and
+    window even when a device is hot.
     """
-    speed = family_metrics(events, size, SPEED_FAMILIES)
     emails = users.groupBy("id").agg(F.collect_list(F.struct("email")).alias("_emails"))
     tagged = speed.join(
         emails,

@@ -16,12 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerflow.functions.time import epoch_hour
-from towerflow.operators.metrics import hourly_metrics
-from towerflow.operators.quota import quota_violations
+from towerflow.operators.metrics import family_metrics, hourly_metrics, with_email_family
+from towerflow.operators.quota import over_quota, usage_from_device_totals
 from towerflow.plans import inputs
 from towerflow.plans.batch_queries import DEFAULT_HOUR
 from towerflow.plans.sql_common import ARCHIVE_HOURLY, DECODED_TOPIC, hourly_over
-from towerflow.schemas import EVENT_COLUMNS, METRIC_SCHEMA, QUOTA_SCHEMA
+from towerflow.schemas import (
+    BATCH_WINDOW,
+    EVENT_COLUMNS,
+    METRIC_SCHEMA,
+    QUOTA_SCHEMA,
+    SPEED_FAMILIES,
+    USER_BYTES,
+)
 from towerflow.session import new_work_dir
 from towerflow.sinks.tables import HourlyTable, hours_between
 from towerflow.sources.archive import read_archive, scan_hour, scan_hours
@@ -58,11 +65,20 @@ def process_hours(
     """Compute both results over ``archived`` rows and replace ``hours`` in both tables.
 
     ``archived`` should already be limited to those hours (partition pruning);
-    rows outside them are ignored anyway.
+    rows outside them are ignored anyway.  The antenna/device/app totals are
+    computed once and kept for both results: the e-mail totals and the quota
+    check both start from the per-device hourly totals, so the archive is
+    read once per run and only aggregated rows are kept in memory.
     """
     events = archived.select(*EVENT_COLUMNS).where(epoch_hour(F.col("timestamp")).isin(hours))
-    tables.bytes_hourly.replace_hours(spark, hourly_metrics(events, users), hours)
-    tables.user_quota_limit.replace_hours(spark, quota_violations(events, users), hours)
+    totals = family_metrics(events, BATCH_WINDOW, SPEED_FAMILIES).persist()
+    try:
+        tables.bytes_hourly.replace_hours(spark, with_email_family(totals, users), hours)
+        per_device = totals.where(F.col("type") == F.lit(USER_BYTES))
+        violations = over_quota(usage_from_device_totals(per_device, users))
+        tables.user_quota_limit.replace_hours(spark, violations, hours)
+    finally:
+        totals.unpersist()
 
 
 def run_hour(
