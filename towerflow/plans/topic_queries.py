@@ -22,6 +22,7 @@ from towerflow.plans import inputs
 from towerflow.plans.batch_queries import metrics_hourly
 from towerflow.plans.sql_common import DECODED_TOPIC, FIVE_MINUTE, bucket, hourly_over
 from towerflow.schemas import ANTENNA_BYTES, APP_BYTES, USER_BYTES
+from towerflow.session import checkpoint_root
 
 
 def decode_events(spark: SparkSession, root: str) -> DataFrame:
@@ -104,14 +105,25 @@ def rollup_hourly(spark: SparkSession, root: str) -> DataFrame:
     return M.rollup(metrics_5m(spark, root))
 
 
+def _both_layers(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Hourly results of both layers, each computed once.
+
+    Serving and reconciliation read each layer twice (its hours, then its
+    rows), so both are checkpointed to the shared checkpoint folder first, as
+    a deployment reads the two stored tables instead of recomputing them.
+    """
+    checkpoint_root(spark)
+    return metrics_hourly(spark, root).checkpoint(), rollup_hourly(spark, root).checkpoint()
+
+
 def serving_view(spark: SparkSession, root: str) -> DataFrame:
     """Batch hourly metrics where the batch layer has the hour, rolled-up speed rows elsewhere."""
-    return serve(metrics_hourly(spark, root), rollup_hourly(spark, root))
+    return serve(*_both_layers(spark, root))
 
 
 def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """(hour, family, id) rows where batch and speed totals differ."""
-    return reconcile(metrics_hourly(spark, root), rollup_hourly(spark, root))
+    return reconcile(*_both_layers(spark, root))
 
 
 # Reference SQL of the jobs above (see towerflow.plans.sql_common).

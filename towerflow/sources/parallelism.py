@@ -1,0 +1,20 @@
+"""Spreading inputs that arrive in fewer splits than the cluster has cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan has fewer splits.
+
+    A Parquet file splits at row-group boundaries, so a small export written
+    as one row group is read by one task and everything downstream of the
+    scan (JSON decoding above all) would run on one core.  Large inputs have
+    more splits than cores and are returned unchanged, without a shuffle.
+    The check only plans the scan; it runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

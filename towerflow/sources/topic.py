@@ -43,9 +43,16 @@ def kafka_options(
     topic: str,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
     **extra: str,
 ) -> dict[str, str]:
-    """Options of Spark's Kafka source for subscribing to ``topic``."""
+    """Options of Spark's Kafka source for subscribing to ``topic``.
+
+    ``max_offsets_per_trigger`` bounds a micro-batch (and so the hours one
+    archive batch spans when catching up); ``min_partitions`` splits topic
+    partitions into more Spark tasks, without a shuffle, when the topic has
+    fewer partitions than the cluster has cores.
+    """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
@@ -54,6 +61,8 @@ def kafka_options(
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
     options.update(extra)
     return options
 
