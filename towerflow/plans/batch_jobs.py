@@ -185,7 +185,13 @@ def _topic_through_archive(spark: SparkSession, root: str) -> ResultTables:
 
     work = new_work_dir(spark, "topic-batch")
     events = speed.decoded_stream(topic_stream(spark, root))
-    query = speed.start_archive(events, f"{work}/archive", f"{work}/checkpoint", available_now=True)
+    query = speed.start_archive(
+        events,
+        f"{work}/archive",
+        f"{work}/checkpoint",
+        available_now=True,
+        writers=speed.backlog_writers(spark),
+    )
     speed.await_all([query])
     tables = ResultTables(f"{work}/tables")
     run_all_hours(spark, f"{work}/archive", inputs.users(spark, root), tables)

@@ -39,7 +39,13 @@ def archive_events(spark: SparkSession, root: str) -> DataFrame:
     """Archive every decoded topic record by event hour; return the archive read back."""
     work = new_work_dir(spark, "archive")
     events = speed.decoded_stream(topic_stream(spark, root))
-    query = speed.start_archive(events, f"{work}/archive", f"{work}/checkpoint", available_now=True)
+    query = speed.start_archive(
+        events,
+        f"{work}/archive",
+        f"{work}/checkpoint",
+        available_now=True,
+        writers=speed.backlog_writers(spark),
+    )
     speed.await_all([query])
     return read_archive(spark, f"{work}/archive")
 
@@ -104,6 +110,7 @@ def speed_job(spark: SparkSession, root: str) -> DataFrame:
         archive_path=f"{work}/archive",
         checkpoint_root=f"{work}/checkpoints",
         available_now=True,
+        archive_writers=speed.backlog_writers(spark),
     )
     return BatchKeyedTable(f"{work}/bytes", METRIC_SCHEMA).read(spark)
 

@@ -66,6 +66,15 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
+def backlog_writers(spark: SparkSession) -> int:
+    """Writers per hour for a run that replays a backlog spanning many hours.
+
+    An eighth of the shuffle partitions: few files per hour when a batch spans
+    hundreds of hours, many writers for a hot hour on a large cluster.
+    """
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+
+
 def spread_by_hour(events: DataFrame, writers: int) -> DataFrame:
     """Hash-partition calendar-tagged rows by hour and one of ``writers`` salts.
 
@@ -186,15 +195,24 @@ def run_speed_layer(
     available_now: bool = False,
     interval: str | None = None,
     wait: bool = True,
+    archive_writers: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the archiver and the metrics query over the topic ``records``.
 
     ``checkpoint_root`` holds one checkpoint folder per query; pointing a new
     run at the same folder resumes where the last one stopped.
+    ``archive_writers`` spreads each archived hour over that many tasks (see
+    ``start_archive``); use it when replaying a backlog.
     """
     events = decoded_stream(records)
     archive = start_archive(
-        events, archive_path, f"{checkpoint_root}/archive", available_now, interval, "archive"
+        events,
+        archive_path,
+        f"{checkpoint_root}/archive",
+        available_now,
+        interval,
+        "archive",
+        writers=archive_writers,
     )
     metrics = start_table_sink(
         speed_metrics(events, users),
