@@ -137,3 +137,16 @@ def test_validation_reasons(spark):
         "not_json", "not_json", "bad_timestamp", "future_timestamp", "bad_id",
         "bad_antenna", "bad_app", "bad_bytes", None,
     ]
+
+
+def test_quarantine_keeps_raw_value_and_passes_valid_events(spark, data_dir, tmp_path):
+    from towerflow.plans.topic_queries import quarantine_topic, validate_events
+
+    root = f"{data_dir}/sf0.001"
+    valid = quarantine_topic(spark, root, str(tmp_path / "quarantine"))
+    rejected = spark.read.parquet(str(tmp_path / "quarantine"))
+    reasons = validate_events(spark, root)
+    assert rejected.count() == reasons.where(F.col("reason").isNotNull()).count()
+    assert valid.count() == reasons.where(F.col("reason").isNull()).count()
+    assert rejected.where(F.col("value").isNull() & (F.col("reason") != "not_json")).count() == 0
+    assert valid.where(F.col("timestamp").isNull() | F.col("id").isNull()).count() == 0

@@ -161,3 +161,21 @@ def test_enrichment_follows_user_table_edits(spark, tmp_path):
     run()
     got = sorted((r.bytes, r.email) for r in table.read(spark).collect())
     assert got == [(1, "old@example.com"), (2, "new@example.com")]
+
+
+def test_far_future_event_can_be_kept_out_of_the_watermark(spark, tmp_path):
+    rows = [record(0, at(10, 0), "u1", 1), record(1, at(10, 3), "u1", 2),
+            record(2, datetime(9000, 1, 1, tzinfo=timezone.utc), "u1", 4, arrived=at(10, 4))]
+    write_batches(spark, str(tmp_path / "topic"), [rows])
+
+    def run(max_ahead, name):
+        events = decode_records(stream_topic_files(spark, str(tmp_path / "topic")))
+        metrics = speed.speed_metrics(events, _users(spark), max_ahead=max_ahead)
+        q = speed.start_append(metrics, str(tmp_path / name), str(tmp_path / f"cp-{name}"), available_now=True)
+        speed.await_all([q])
+        return spark.read.parquet(str(tmp_path / name)).where(F.col("type") == "antenna_bytes_total").count()
+
+    # Without a bound the year-9000 event closes the 10:00 window at once.
+    assert run(None, "unbounded") == 1
+    # Bounded, the far-future event is ignored and 10:00 stays open.
+    assert run("1 hour", "bounded") == 0

@@ -16,7 +16,7 @@ from towerflow.operators.lateness import (
     late_records,
 )
 from towerflow.operators.lateness import late_hours as late_hours_of
-from towerflow.operators.quality import outcome_summary, validate
+from towerflow.operators.quality import outcome_summary, split_valid, validate
 from towerflow.operators.serving import reconcile, serving_view as serve
 from towerflow.plans import inputs
 from towerflow.plans.batch_queries import metrics_hourly
@@ -43,6 +43,16 @@ def validate_events(spark: SparkSession, root: str) -> DataFrame:
     return _validated(spark, root).select("partition", "offset", "reason")
 
 
+def quarantine_topic(spark: SparkSession, root: str, quarantine_path: str) -> DataFrame:
+    """Write unusable records (raw value and reason) to ``quarantine_path``; return usable events."""
+    validated = _validated(spark, root)
+    valid, rejected = split_valid(validated)
+    rejected.select("partition", "offset", "arrived_at", "value", "reason").write.mode(
+        "append"
+    ).parquet(quarantine_path)
+    return valid
+
+
 def validation_summary(spark: SparkSession, root: str) -> DataFrame:
     """Records per broker hour and validation outcome, with the outcome's share."""
     return outcome_summary(_validated(spark, root))

@@ -120,18 +120,34 @@ def start_archive(
     return _trigger(writer, available_now, interval).start()
 
 
+def plausible_times(events: DataFrame, max_ahead: str | None) -> DataFrame:
+    """Drop events stamped more than ``max_ahead`` after processing time.
+
+    The watermark follows the greatest event time seen, so one far-future
+    time (a millisecond value read as seconds) would close every open window
+    at once.  With ``max_ahead`` set (e.g. ``"1 hour"``) such events are
+    kept out of the metrics; the archive still has them.
+    """
+    if not max_ahead:
+        return events
+    limit = F.current_timestamp() + F.expr(f"INTERVAL {max_ahead}")
+    return events.where(F.col("timestamp") <= limit)
+
+
 def speed_metrics(
     events: DataFrame,
     users: DataFrame,
     families: dict[str, str] | None = None,
     size: str = SPEED_WINDOW,
     delay: str = WATERMARK_DELAY,
+    max_ahead: str | None = None,
 ) -> DataFrame:
     """Windowed byte totals of enriched events, closed by an event-time watermark.
 
     The watermark is set after the join, so unknown devices do not move it.
+    ``max_ahead`` optionally bounds plausible event times (see ``plausible_times``).
     """
-    enriched = enrich(events, users).withWatermark("timestamp", delay)
+    enriched = plausible_times(enrich(events, users), max_ahead).withWatermark("timestamp", delay)
     return family_metrics(enriched, size, families or SPEED_FAMILIES)
 
 
