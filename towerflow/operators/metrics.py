@@ -88,25 +88,40 @@ def hourly_metrics(events: DataFrame, users: DataFrame, size: str = BATCH_WINDOW
 def with_email_family(speed: DataFrame, users: DataFrame) -> DataFrame:
     """Add e-mail totals to already aggregated antenna/device/app metric rows.
 
-    Each per-device total is left-joined to the list of that device's user
-    e-mails (one list per id, so the join never multiplies rows) and expanded
-    into one extra e-mail row per list entry.  A second aggregate over these
-    summed rows adds devices up per e-mail.  Both shuffles carry aggregated
-    rows, never raw events, and the join input is one row per device and
-    window even when a device is hot.
+    User rows are first counted per (id, e-mail): a repeated row becomes a
+    multiplicity, not extra rows.  Each per-device total is left-joined to
+    its device's list of (e-mail, multiplicity) pairs -- one list per id, so
+    the join never multiplies metric rows -- and expanded into one extra
+    e-mail row per pair, worth value x multiplicity.  A second aggregate
+    over these summed rows adds devices up per e-mail.  Both shuffles carry
+    aggregated rows, never raw events, and the join input is one row per
+    device and window even when a device is hot.
     """
-    emails = users.groupBy("id").agg(F.collect_list(F.struct("email")).alias("_emails"))
+    emails = (
+        users.groupBy("id", "email")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("email", "n")).alias("_emails"))
+    )
     tagged = speed.join(
         emails,
         (speed["id"] == emails["id"]) & (speed["type"] == F.lit(USER_BYTES)),
         "left",
     ).select(speed["timestamp"], speed["type"], speed["id"], speed["value"], emails["_emails"])
-    own = F.array(F.struct(F.col("type").alias("type"), F.col("id").alias("id")))
+    own = F.array(
+        F.struct(
+            F.col("type").alias("type"), F.col("id").alias("id"), F.col("value").alias("value")
+        )
+    )
     by_email = F.transform(
         F.coalesce(F.col("_emails"), F.array()),
-        lambda u: F.struct(F.lit(EMAIL_BYTES).alias("type"), u["email"].alias("id")),
+        lambda u: F.struct(
+            F.lit(EMAIL_BYTES).alias("type"),
+            u["email"].alias("id"),
+            (F.col("value") * u["n"]).alias("value"),
+        ),
     )
-    rows = tagged.select("timestamp", "value", F.inline(F.concat(own, by_email)))
+    rows = tagged.select("timestamp", F.inline(F.concat(own, by_email)))
     return (
         rows.groupBy("timestamp", "type", "id")
         .agg(F.sum("value").alias("value"))
