@@ -10,7 +10,7 @@ from towerflow.schemas import TOPIC_SCHEMA
 
 
 def record(offset, event_time, device, nbytes, arrived=None, antenna="A", app="chat"):
-    """A topic record; ``event_time`` None leaves the time field out of the payload."""
+    """A made-up topic record; ``event_time`` None leaves the time field out of the payload."""
     payload = {"id": device, "antenna_id": antenna, "app": app, "bytes": nbytes}
     if event_time is not None:
         payload["timestamp"] = int(event_time.timestamp())

@@ -61,7 +61,8 @@ def decode_rows(spark, payloads):
 
 S = 1_600_000_200  # 2020-09-13 12:30:00 UTC
 
-# Each payload with the decoded (epoch micros, id, antenna_id, app, bytes) it must give.
+# Payloads made up for the test, including deliberately broken ones, each with
+# the decoded (epoch micros, id, antenna_id, app, bytes) it must give.
 CASES = [
     ('{"timestamp": 1600000200, "x": 1, "id": 7}', (S * 10**6, "7", None, None, None)),
     ('{"timestamp": "2020-09-13T12:30:00Z"}', (S * 10**6, None, None, None, None)),
@@ -116,6 +117,7 @@ def test_every_topic_record_decodes_like_python(spark, data_dir, scale):
 def test_validation_reasons(spark):
     arrived = datetime(2026, 3, 15, 12, 0, tzinfo=timezone.utc)
     at = int(arrived.timestamp())
+    # Made-up records, one per validation outcome.
     payloads = [
         None,
         "not json",

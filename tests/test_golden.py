@@ -17,6 +17,7 @@ def t(hh, mm, ss=0):
 
 @pytest.fixture(scope="module")
 def users(spark):
+    # Made-up users; u1 and u3 share an e-mail (a family plan), u4 has quota 0.
     rows = [
         ("u1", "One", "a@example.com", 100),
         ("u2", "Two", "b@example.com", 50),

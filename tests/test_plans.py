@@ -1,5 +1,7 @@
 """Physical plans: pruning, pushdown, single scans, no Python evaluation."""
 
+import contextlib
+import io
 from datetime import datetime, timezone
 
 import pytest
@@ -13,12 +15,22 @@ from towerflow.streaming.speed import with_calendar
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
+def explain_text(df, mode: str) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
+
+
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    return explain_text(df, "simple")
 
 
 def optimized_text(df) -> str:
-    return df._jdf.queryExecution().optimizedPlan().toString()
+    """The optimized logical plan section of ``explain``."""
+    text = explain_text(df, "extended")
+    return text[text.index("== Optimized Logical Plan ==") : text.index("== Physical Plan ==")]
 
 
 @pytest.fixture(scope="module")

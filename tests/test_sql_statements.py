@@ -1,8 +1,8 @@
-"""Every job against its reference SQL, run by DuckDB over the same tables."""
+"""Every job against the SQL statement of its result, run by DuckDB over the same tables."""
 
 import pytest
 
-from oracle import diff, duckdb_over
+from sqlcheck import diff, duckdb_over
 from towerflow.plans import batch_jobs as J
 from towerflow.plans import batch_queries as B
 from towerflow.plans import dimension_jobs as D

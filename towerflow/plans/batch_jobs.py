@@ -208,7 +208,7 @@ def topic_quota_violations(spark: SparkSession, root: str) -> DataFrame:
     return _topic_through_archive(spark, root).user_quota_limit.read(spark)
 
 
-# Reference SQL of the jobs above (see towerflow.plans.sql_common).
+# SQL statements of what the jobs above return (see towerflow.plans.sql_common).
 
 BATCH_JOB_SQL = (
     ARCHIVE_HOURLY

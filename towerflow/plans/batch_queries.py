@@ -64,7 +64,7 @@ def quota_violations(spark: SparkSession, root: str) -> DataFrame:
     return over_quota(hourly_user_usage(spark, root))
 
 
-# Reference SQL of the jobs above (see towerflow.plans.sql_common).
+# SQL statements of what the jobs above return (see towerflow.plans.sql_common).
 
 USER_DIMENSION_SQL = "SELECT id, name, email, quota FROM user_metadata"
 

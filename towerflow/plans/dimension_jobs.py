@@ -54,7 +54,7 @@ def user_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
     return merge_changes(spark, inputs.user_changes(spark, root), dimension)
 
 
-# Reference SQL of the jobs above (see towerflow.plans.sql_common).
+# SQL statements of what the jobs above return (see towerflow.plans.sql_common).
 
 _LOADED = """
 loaded AS (

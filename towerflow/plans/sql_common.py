@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states what each job returns.
+"""Shared pieces of the SQL statements that state what each job returns.
 
 The statements are plain DuckDB SQL over the input tables registered as views
 under their own names (``device_messages``, ``event_archive``,

@@ -115,7 +115,7 @@ def speed_job(spark: SparkSession, root: str) -> DataFrame:
     return BatchKeyedTable(f"{work}/bytes", METRIC_SCHEMA).read(spark)
 
 
-# Reference SQL of the jobs above (see towerflow.plans.sql_common).
+# SQL statements of what the jobs above return (see towerflow.plans.sql_common).
 
 ARCHIVE_EVENTS_SQL = "WITH " + DECODED_TOPIC + """
 SELECT "timestamp", id, antenna_id, app, bytes,

@@ -136,7 +136,7 @@ def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reconcile(*_both_layers(spark, root))
 
 
-# Reference SQL of the jobs above (see towerflow.plans.sql_common).
+# SQL statements of what the jobs above return (see towerflow.plans.sql_common).
 
 DECODE_EVENTS_SQL = (
     "WITH " + DECODED_TOPIC
