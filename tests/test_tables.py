@@ -72,3 +72,30 @@ def test_backfill_leaves_other_hours_alone(spark, data_dir, tmp_path):
     in_range = got.where((F.col("timestamp") >= at(10, 0)) & (F.col("timestamp") < at(11, 0)))
     expected = J.metrics_hourly_for(spark, root, at(10, 0), at(11, 0))
     assert in_range.exceptAll(expected).count() == 0 and expected.exceptAll(in_range).count() == 0
+
+
+def test_serving_view_over_stored_layers(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from towerflow.plans.serving import publish_serving_view
+    from towerflow.plans.stream_queries import topic_stream
+    from towerflow.streaming import speed
+
+    root = f"{data_dir}/sf0.001"
+    users = inputs.users(spark, root)
+    speed.run_speed_layer(
+        spark, topic_stream(spark, root), users,
+        metrics_path=str(tmp_path / "bytes"), archive_path=str(tmp_path / "archive"),
+        checkpoint_root=str(tmp_path / "checkpoints"), available_now=True,
+    )
+    tables = J.ResultTables(str(tmp_path / "results"))
+    J.run_hour(spark, f"{root}/event_archive.parquet", users, tables, at(10, 19))
+    publish_serving_view(spark, str(tmp_path / "results"), str(tmp_path / "bytes"), "serving_test")
+    view = spark.sql("SELECT * FROM serving_test")
+    def hours(layer):
+        rows = view.where(F.col("layer") == layer).select(F.unix_micros("timestamp")).distinct().collect()
+        return {r[0] for r in rows}
+
+    batch_hours, speed_hours = hours("batch"), hours("speed")
+    assert batch_hours == {int(at(10, 19).timestamp()) * 1_000_000}
+    assert speed_hours and not (batch_hours & speed_hours)
