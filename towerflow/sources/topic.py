@@ -26,7 +26,10 @@ def stream_topic_files(
     """Stream the Parquet files of a topic export at ``path``.
 
     ``path`` may be a single file or a folder of files; each micro-batch reads
-    files not seen before (at most ``files_per_batch`` of them).
+    files not seen before (at most ``files_per_batch`` of them).  A single
+    exported file arrives as one micro-batch of as many tasks as it has row
+    groups, often one or two, so its records are spread round-robin over the
+    cluster's cores before anything else runs on them.
     """
     folder, _, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(TOPIC_SCHEMA)
@@ -34,7 +37,8 @@ def stream_topic_files(
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     if name.endswith(".parquet"):
         # A single file: watch its folder but only pick that file.
-        return reader.option("pathGlobFilter", name).parquet(folder)
+        records = reader.option("pathGlobFilter", name).parquet(folder)
+        return records.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)
 
 
