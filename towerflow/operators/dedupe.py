@@ -5,24 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from towerflow.functions.decode import decode_records
+from towerflow.schemas import EVENT_COLUMNS
+
 
 def first_deliveries(records: DataFrame) -> DataFrame:
-    """One record per group of copies (equal key and value bytes, null equal to null).
+    """One decoded record per group of copies (equal key and value bytes, null equal to null).
 
     The kept record is the earliest by arrival time, then lowest partition,
-    then lowest offset.  This is an aggregate, not a window: each task keeps
-    one candidate per group before the shuffle, so a group with very many
-    copies (heartbeats, empty payloads) never lands whole on one task.
+    then lowest offset; its ``partition``, ``offset`` and decoded fields are
+    returned.
+
+    Records are decoded first and grouped by key plus the payload's SHA-256
+    digest and length, so the shuffle carries a few dozen bytes per record
+    instead of whole payloads; copies have equal bytes, hence equal decoded
+    fields.  The grouping is an aggregate, not a window: each task keeps one
+    candidate per group before the shuffle, so a group with very many copies
+    (heartbeats, empty payloads) never lands whole on one task.
     """
-    best = F.min(F.struct("timestamp", "partition", "offset")).alias("_first")
-    return (
-        records.groupBy("key", "value")
-        .agg(best)
-        .select(
+    decoded = decode_records(
+        records,
+        keep=[
             "key",
-            "value",
-            F.col("_first.timestamp").alias("timestamp"),
-            F.col("_first.partition").alias("partition"),
-            F.col("_first.offset").alias("offset"),
-        )
+            F.unhex(F.sha2(F.col("value"), 256)).alias("_digest"),
+            F.length("value").alias("_size"),
+            F.col("timestamp").alias("_arrived"),
+            "partition",
+            "offset",
+        ],
+    )
+    first = F.min(F.struct("_arrived", "partition", "offset", *EVENT_COLUMNS)).alias("_first")
+    return (
+        decoded.groupBy("key", "_digest", "_size")
+        .agg(first)
+        .select("_first.partition", "_first.offset", *[f"_first.{c}" for c in EVENT_COLUMNS])
     )

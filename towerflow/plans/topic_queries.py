@@ -60,8 +60,7 @@ def validation_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
     """One decoded event per distinct message (redelivered copies dropped)."""
-    firsts = first_deliveries(inputs.topic_records(spark, root))
-    return decode_records(firsts, keep=["partition", "offset"])
+    return first_deliveries(inputs.topic_records(spark, root))
 
 
 def unknown_device_events(spark: SparkSession, root: str) -> DataFrame:
