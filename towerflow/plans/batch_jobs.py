@@ -170,12 +170,12 @@ def batch_jdbc_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill the default range; return ``bytes_hourly`` rows of that range."""
+    """Backfill the default range day by day; return ``bytes_hourly`` rows of that range."""
     tables = ResultTables(new_work_dir(spark, "backfill"))
     users = inputs.users(spark, root)
     archive_path = f"{root.rstrip('/')}/{inputs.ARCHIVE}.parquet"
     start, end = DEFAULT_BACKFILL
-    backfill(spark, archive_path, users, tables, start, end, hours_per_run=24 * 14)
+    backfill(spark, archive_path, users, tables, start, end)
     return tables.bytes_hourly.read(spark, hours_between(start, end))
 
 
