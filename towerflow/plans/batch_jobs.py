@@ -101,17 +101,20 @@ def backfill(
     tables: ResultTables,
     start: datetime,
     end: datetime,
-    hours_per_run: int = 24,
+    hours_per_run: int | None = None,
 ) -> None:
     """Rerun the batch job for every hour in ``[start, end)``.
 
-    Hours are processed in runs of ``hours_per_run``; each run commits on its
-    own, so a stopped backfill can simply be started again.
+    Every hour is replaced as a whole, so a stopped backfill is simply started
+    again.  By default the range is one run (one scan, one write per table);
+    ``hours_per_run`` splits it into runs that each commit on their own, so a
+    stop loses at most one run's work on very long ranges.
     """
     hours = hours_between(start, end)
     archive = read_archive(spark, archive_path)
-    for i in range(0, len(hours), hours_per_run):
-        chunk = hours[i : i + hours_per_run]
+    step = hours_per_run or max(1, len(hours))
+    for i in range(0, len(hours), step):
+        chunk = hours[i : i + step]
         first = datetime.fromtimestamp(chunk[0] * 3600, timezone.utc)
         last = datetime.fromtimestamp((chunk[-1] + 1) * 3600, timezone.utc)
         process_hours(spark, scan_hours(archive, first, last), users, tables, chunk)
@@ -170,7 +173,7 @@ def batch_jdbc_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill the default range day by day; return ``bytes_hourly`` rows of that range."""
+    """Backfill the default range; return ``bytes_hourly`` rows of that range."""
     tables = ResultTables(new_work_dir(spark, "backfill"))
     users = inputs.users(spark, root)
     archive_path = f"{root.rstrip('/')}/{inputs.ARCHIVE}.parquet"
