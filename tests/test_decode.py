@@ -36,9 +36,12 @@ def python_decode(value):
         micros = round(parsed.timestamp() * 1_000_000)
 
     def text_of(v):
+        # Strings as written; numbers and booleans as their JSON text.
         if isinstance(v, str):
             return v
-        if isinstance(v, (int, float)) and not isinstance(v, bool):
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        if isinstance(v, (int, float)):
             return str(v)
         return None
 
