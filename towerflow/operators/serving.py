@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from towerflow.schemas import METRIC_COLUMNS, SPEED_FAMILIES
 
 
-def serving_view(batch_hourly: DataFrame, speed_hourly: DataFrame) -> DataFrame:
+def serving_view(
+    batch_hourly: DataFrame, speed_hourly: DataFrame, batch_hours: DataFrame | None = None
+) -> DataFrame:
     """Batch rows for every hour the batch layer has, rolled-up speed rows otherwise.
 
-    A batch hour takes no speed rows at all.  The set of batch hours has one
-    row per hour, so the anti join's build side stays small.
+    A batch hour takes no speed rows at all.  ``batch_hours`` (one
+    ``timestamp`` per hour) may be given when it is cheaper to obtain than
+    from the batch rows, e.g. from a table's hour partitions.  It has one row
+    per hour, so the anti join's build side stays small.
     """
-    batch_hours = batch_hourly.select("timestamp").distinct()
+    if batch_hours is None:
+        batch_hours = batch_hourly.select("timestamp").distinct()
     speed_only = speed_hourly.join(batch_hours, "timestamp", "left_anti")
     return batch_hourly.select(*METRIC_COLUMNS, F.lit("batch").alias("layer")).unionByName(
         speed_only.select(*METRIC_COLUMNS, F.lit("speed").alias("layer"))

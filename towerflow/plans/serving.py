@@ -18,9 +18,9 @@ from towerflow.sinks.tables import BatchKeyedTable
 
 def serving_metrics(spark: SparkSession, results_root: str, speed_metrics_path: str) -> DataFrame:
     """The serving view over stored results (batch tables and the speed metrics table)."""
-    batch = ResultTables(results_root).bytes_hourly.read(spark)
+    table = ResultTables(results_root).bytes_hourly
     speed = BatchKeyedTable(speed_metrics_path, METRIC_SCHEMA).read(spark)
-    return serving_view(batch, rollup(speed))
+    return serving_view(table.read(spark), rollup(speed), table.hours(spark))
 
 
 def publish_serving_view(

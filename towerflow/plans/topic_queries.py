@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerflow.functions.decode import decode_records
+from towerflow.functions.time import hour_start
 from towerflow.operators import metrics as M
 from towerflow.operators.dedupe import first_deliveries
 from towerflow.operators.devices import unknown_devices
@@ -117,17 +118,28 @@ def rollup_hourly(spark: SparkSession, root: str) -> DataFrame:
 def _both_layers(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Hourly results of both layers, each computed once.
 
-    Serving and reconciliation read each layer twice (its hours, then its
-    rows), so both are checkpointed to the shared checkpoint folder first, as
-    a deployment reads the two stored tables instead of recomputing them.
+    Reconciliation reads each layer twice (its hours, then its rows), so both
+    are checkpointed to the shared checkpoint folder first, as a deployment
+    reads the two stored tables instead of recomputing them.
     """
     checkpoint_root(spark)
     return metrics_hourly(spark, root).checkpoint(), rollup_hourly(spark, root).checkpoint()
 
 
 def serving_view(spark: SparkSession, root: str) -> DataFrame:
-    """Batch hourly metrics where the batch layer has the hour, rolled-up speed rows elsewhere."""
-    return serve(*_both_layers(spark, root))
+    """Batch hourly metrics where the batch layer has the hour, rolled-up speed rows elsewhere.
+
+    The batch layer has exactly the hours of the archived events with a time,
+    so those hours come from a one-column scan of the archive and each
+    layer's metrics are computed once.
+    """
+    archived_hours = (
+        inputs.archive(spark, root)
+        .where(F.col("timestamp").isNotNull())
+        .select(hour_start(F.col("timestamp")).alias("timestamp"))
+        .distinct()
+    )
+    return serve(metrics_hourly(spark, root), rollup_hourly(spark, root), archived_hours)
 
 
 def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
