@@ -62,17 +62,20 @@ def process_hours(
     archived: DataFrame,
     users: DataFrame,
     tables: ResultTables,
-    hours: list[int],
+    hours: list[int] | None,
 ) -> None:
     """Compute both results over ``archived`` rows and replace ``hours`` in both tables.
 
     ``archived`` should already be limited to those hours (partition pruning);
-    rows outside them are ignored anyway.  The antenna/device/app totals are
+    rows outside them are ignored anyway.  ``hours=None`` takes every hour of
+    ``archived`` and replaces the hours that have results.  The antenna/device/app totals are
     computed once and kept for both results: the e-mail totals and the quota
     check both start from the per-device hourly totals, so the archive is
     read once per run and only aggregated rows are kept in memory.
     """
-    events = archived.select(*EVENT_COLUMNS).where(epoch_hour(F.col("timestamp")).isin(hours))
+    events = archived.select(*EVENT_COLUMNS)
+    if hours is not None:
+        events = events.where(epoch_hour(F.col("timestamp")).isin(hours))
     totals = family_metrics(events, BATCH_WINDOW, SPEED_FAMILIES).persist()
     try:
         tables.bytes_hourly.replace_hours(spark, with_email_family(totals, users), hours)
@@ -122,24 +125,13 @@ def backfill(
         process_hours(spark, scan_hours(archive, first, last), users, tables, chunk)
 
 
-def archived_hours(archive: DataFrame) -> list[int]:
-    """Epoch hours present in an archive (one value per archived hour)."""
-    rows = (
-        archive.where(F.col("timestamp").isNotNull())
-        .select(epoch_hour(F.col("timestamp")).alias("h"))
-        .distinct()
-        .collect()
-    )
-    return sorted(r[0] for r in rows)
-
+def run_all_hours(spark: SparkSession, archive_path: str, users: DataFrame, tables: ResultTables) -> None:
+    """Run the batch job over every hour the archive holds.
 
-def run_all_hours(spark: SparkSession, archive_path: str, users: DataFrame, tables: ResultTables) -> list[int]:
-    """Run the batch job over every hour the archive holds; returns those hours."""
-    archive = read_archive(spark, archive_path)
-    hours = archived_hours(archive)
-    if hours:
-        process_hours(spark, archive, users, tables, hours)
-    return hours
+    No list of hours is gathered: each table's dynamic overwrite replaces
+    exactly the hours that have results, however many the archive spans.
+    """
+    process_hours(spark, read_archive(spark, archive_path), users, tables, None)
 
 
 def metrics_hourly_for(spark: SparkSession, root: str, start: datetime, end: datetime | None = None) -> DataFrame:
