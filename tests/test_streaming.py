@@ -179,3 +179,16 @@ def test_far_future_event_can_be_kept_out_of_the_watermark(spark, tmp_path):
     assert run(None, "unbounded") == 1
     # Bounded, the far-future event is ignored and 10:00 stays open.
     assert run("1 hour", "bounded") == 0
+
+
+def test_far_future_events_can_be_filed_in_the_default_partition(spark, tmp_path):
+    from towerflow.streaming.speed import with_calendar
+
+    events = spark.createDataFrame(
+        [(at(10, 0), "u1", "A", "chat", 1), (datetime(9000, 1, 1, tzinfo=timezone.utc), "u1", "A", "chat", 2)],
+        "timestamp timestamp, id string, antenna_id string, app string, bytes long",
+    )
+    rows = sorted(
+        (r.bytes, r.year, r.hour) for r in with_calendar(events, max_ahead="1 day").drop("timestamp").collect()
+    )
+    assert rows == [(1, 2024, 10), (2, None, None)]

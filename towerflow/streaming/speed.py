@@ -41,15 +41,24 @@ from towerflow.schemas import (
 from towerflow.sinks.tables import BatchKeyedTable
 
 
-def with_calendar(events: DataFrame) -> DataFrame:
-    """Add the archive's partition columns: UTC year, month, day and hour of event time."""
+def with_calendar(events: DataFrame, max_ahead: str | None = None) -> DataFrame:
+    """Add the archive's partition columns: UTC year, month, day and hour of event time.
+
+    With ``max_ahead`` set (e.g. ``"1 day"``), times further than that after
+    processing time keep their ``timestamp`` but get null calendar columns,
+    so they land in the default partition instead of opening one folder per
+    far-future hour.
+    """
     ts = F.col("timestamp")
+    filed = ts
+    if max_ahead:
+        filed = F.when(ts <= F.current_timestamp() + F.expr(f"INTERVAL {max_ahead}"), ts)
     return events.select(
         *EVENT_COLUMNS,
-        F.year(ts).alias("year"),
-        F.month(ts).alias("month"),
-        F.dayofmonth(ts).alias("day"),
-        F.hour(ts).alias("hour"),
+        F.year(filed).alias("year"),
+        F.month(filed).alias("month"),
+        F.dayofmonth(filed).alias("day"),
+        F.hour(filed).alias("hour"),
     )
 
 
@@ -93,6 +102,7 @@ def start_archive(
     interval: str | None = None,
     name: str | None = None,
     writers: int | None = None,
+    max_ahead: str | None = None,
 ) -> StreamingQuery:
     """Archive decoded events as Parquet partitioned by year/month/day/hour.
 
@@ -103,9 +113,11 @@ def start_archive(
     spans one or two hours; bound catch-up batches with the source's
     ``maxOffsetsPerTrigger`` (or ``maxFilesPerTrigger``) so they do too.
     ``writers`` instead hash-partitions every hour over that many tasks, which
-    caps files per hour when batches must span many hours.
+    caps files per hour when batches must span many hours.  ``max_ahead``
+    files implausibly late-dated events under the default partition (see
+    ``with_calendar``).
     """
-    tagged = with_calendar(events)
+    tagged = with_calendar(events, max_ahead)
     if writers:
         tagged = spread_by_hour(tagged, writers)
     writer = (
