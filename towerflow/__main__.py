@@ -60,6 +60,10 @@ def build_parser() -> argparse.ArgumentParser:
     speed.add_argument("--checkpoint-root", required=True)
     speed.add_argument("--interval", default="1 minute", help="micro-batch interval")
     speed.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+    speed.add_argument(
+        "--max-event-ahead",
+        help="e.g. '1 day': later event times stay out of the watermark and the hour folders",
+    )
     _add_users(speed)
 
     hour = sub.add_parser("batch-hour", help="hourly metrics and quota violations for one hour")
@@ -107,6 +111,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
             checkpoint_root=args.checkpoint_root,
             available_now=args.available_now,
             interval=args.interval,
+            max_ahead=args.max_event_ahead,
         )
     elif args.command == "batch-hour":
         run_hour(spark, args.archive_path, _users(spark, args), ResultTables(args.results_root), args.hour)

@@ -224,13 +224,16 @@ def run_speed_layer(
     interval: str | None = None,
     wait: bool = True,
     archive_writers: int | None = None,
+    max_ahead: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the archiver and the metrics query over the topic ``records``.
 
     ``checkpoint_root`` holds one checkpoint folder per query; pointing a new
     run at the same folder resumes where the last one stopped.
     ``archive_writers`` spreads each archived hour over that many tasks (see
-    ``start_archive``); use it when replaying a backlog.
+    ``start_archive``); use it when replaying a backlog.  ``max_ahead`` keeps
+    event times further than that after processing time out of the metrics'
+    watermark and files them under the archive's default partition.
     """
     events = decoded_stream(records)
     archive = start_archive(
@@ -241,9 +244,10 @@ def run_speed_layer(
         interval,
         "archive",
         writers=archive_writers,
+        max_ahead=max_ahead,
     )
     metrics = start_table_sink(
-        speed_metrics(events, users),
+        speed_metrics(events, users, max_ahead=max_ahead),
         BatchKeyedTable(metrics_path, METRIC_SCHEMA),
         f"{checkpoint_root}/metrics",
         available_now,
