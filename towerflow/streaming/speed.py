@@ -78,10 +78,10 @@ def _trigger(writer, available_now: bool, interval: str | None):
 def backlog_writers(spark: SparkSession) -> int:
     """Writers per hour for a run that replays a backlog spanning many hours.
 
-    An eighth of the shuffle partitions: few files per hour when a batch spans
+    An eighth of the cluster's cores: few files per hour when a batch spans
     hundreds of hours, many writers for a hot hour on a large cluster.
     """
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+    return max(1, spark.sparkContext.defaultParallelism // 8)
 
 
 def spread_by_hour(events: DataFrame, writers: int) -> DataFrame:
