@@ -225,6 +225,7 @@ def run_speed_layer(
     wait: bool = True,
     archive_writers: int | None = None,
     max_ahead: str | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the archiver and the metrics query over the topic ``records``.
 
@@ -234,6 +235,10 @@ def run_speed_layer(
     ``start_archive``); use it when replaying a backlog.  ``max_ahead`` keeps
     event times further than that after processing time out of the metrics'
     watermark and files them under the archive's default partition.
+    ``state_partitions`` sets the state store's partition count when the
+    metrics checkpoint is new (it is read from ``spark.sql.shuffle.partitions``
+    at that moment and kept by the checkpoint afterwards); size it for the
+    expected number of open (window, family, id) keys.
     """
     events = decoded_stream(records)
     archive = start_archive(
@@ -246,14 +251,20 @@ def run_speed_layer(
         writers=archive_writers,
         max_ahead=max_ahead,
     )
-    metrics = start_table_sink(
-        speed_metrics(events, users, max_ahead=max_ahead),
-        BatchKeyedTable(metrics_path, METRIC_SCHEMA),
-        f"{checkpoint_root}/metrics",
-        available_now,
-        interval,
-        "metrics_5m",
-    )
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        metrics = start_table_sink(
+            speed_metrics(events, users, max_ahead=max_ahead),
+            BatchKeyedTable(metrics_path, METRIC_SCHEMA),
+            f"{checkpoint_root}/metrics",
+            available_now,
+            interval,
+            "metrics_5m",
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     queries = [archive, metrics]
     if wait:
         await_all(queries)
