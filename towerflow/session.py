@@ -41,18 +41,21 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder)
+    and applied to the context, so ``Dataset.checkpoint()`` writes there.
     Only when neither is set, as in a local test session, a private folder is
     created and registered as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="towerflow-checkpoints-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
-    return root.rstrip("/")
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if not current and configured:
+        context.setCheckpointDir(configured)
+        current = context.getCheckpointDir()
+    if not current and not configured:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="towerflow-checkpoints-"))
+        current = context.getCheckpointDir()
+    return (configured or current).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
