@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 # Text taken into Python objects at a time, so that a task's memory does not
 # depend on how many long documents share an Arrow batch.
-TEXT_BYTES = 4_000_000
+TEXT_BYTES = 1_000_000
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:

@@ -43,6 +43,21 @@ def digest(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles).sum(dtype=np.uint64) + size).view(np.int64)[0])
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """For each of about as many cells as the set has shingles, whether it holds an odd number of them."""
+    cells = max(8, 1 << len(shingles).bit_length())
+    held = np.bincount((shingles % np.uint64(cells)).astype(np.int64), minlength=cells)
+    return np.packbits((held & 1).astype(np.uint8)).tobytes()
+
+
+def differing_cells(left: bytes, right: bytes) -> int:
+    """In how many cells two outlines differ: never more than the shingles that only one set has."""
+    a, b = sorted((np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)), key=len)
+    while len(b) > len(a):  # halving the cells adds those that are half of them apart
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def prefix_length(size: int, percent: int) -> int:
     """How many of a set's rarest shingles must be indexed."""
     return size - -(-size * percent // 100) + 1
@@ -61,16 +76,18 @@ class Corpus:
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
     def describe(self) -> tuple[DataFrame, np.ndarray]:
-        """``doc_id, set_id, size`` of every document, and how frequent the shingles of each cell are (a power of two)."""
+        """``doc_id, set_id, size, outline`` of every document, and how frequent the shingles of each cell are (a power of two)."""
         width = self.width
 
+        names = ["doc_id", "set_id", "size", "outline", "cell"]
+
         def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
             shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
             cells, place = np.unique(shingles[counts > 1] % CELLS, return_inverse=True)
             most = np.zeros(len(cells), np.int64)
             np.maximum.at(most, place, counts[counts > 1])
             none = pa.nulls(len(cells), pa.int64())
-            return pa.RecordBatch.from_arrays([none, none, pa.array(most), pa.array(cells.astype(np.int64))], ["doc_id", "set_id", "size", "cell"])
+            return pa.RecordBatch.from_arrays([none, none, pa.array(most), pa.nulls(len(cells), pa.binary()), pa.array(cells.astype(np.int64))], names)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen: dict[int, np.ndarray] = {}  # copies count once
@@ -78,12 +95,13 @@ class Corpus:
             for batch in batches:
                 for part in text_slices(batch):
                     sets = shingle_sets(part.column("text"), width)
-                    names = [digest(s) for s in sets]
+                    numbers = [digest(s) for s in sets]
                     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+                    outlines = pa.array([outline(s) for s in sets], pa.binary())
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("doc_id"), pa.array(names, pa.int64()), pa.array(sizes), pa.nulls(len(sets), pa.int64())], ["doc_id", "set_id", "size", "cell"]
+                        [part.column("doc_id"), pa.array(numbers, pa.int64()), pa.array(sizes), outlines, pa.nulls(len(sets), pa.int64())], names
                     )
-                    seen.update(zip(names, sets))
+                    seen.update(zip(numbers, sets))
                     held += int(sizes.sum())
                     if held > WINDOW:
                         yield repeated(list(seen.values()))
@@ -91,16 +109,16 @@ class Corpus:
             if seen:
                 yield repeated(list(seen.values()))
 
-        found = self.stored(self.documents.mapInArrow(run, "doc_id long, set_id long, size long, cell long"), "documents")
+        found = self.stored(self.documents.mapInArrow(run, "doc_id long, set_id long, size long, outline binary, cell long"), "documents")
         cells = found.where("cell is not null").groupBy("cell").agg(F.floor(F.log2(F.sum("size"))).cast("int").alias("level")).toPandas()
         levels = np.zeros(CELLS, np.uint8)
         levels[cells["cell"].to_numpy()] = cells["level"].to_numpy()
         return found.where("cell is null").drop("cell"), levels
 
     def index(self, levels: np.ndarray) -> DataFrame:
-        """``shingle, set_id, size, place`` of every set's rarest shingles that another set's also have.
+        """``shingle, set_id, size, place, entries`` of every set's rarest shingles that another set's also have.
 
-        Rarest means: of the least frequent cells first, then by hash.
+        Rarest means: of the least frequent cells first, then by hash.  ``entries`` counts the sets in the shingle's list.
         """
         width, percent = self.width, self.percent
         shared = self.spark.sparkContext.broadcast(levels)  # CELLS bytes, whatever the input
@@ -127,18 +145,37 @@ class Corpus:
 
         rows = self.documents.mapInArrow(run, "shingle long, set_id long, size int, place int").repartition("shingle").distinct()
         in_list = F.count("*").over(Window.partitionBy("shingle"))
-        return rows.withColumn("entries", in_list).where("entries > 1").drop("entries")
+        return rows.withColumn("entries", in_list).where("entries > 1")
 
-    def alike(self, pairs: DataFrame, described: DataFrame, name: str) -> DataFrame:
-        """``a, b, similarity`` of pairs of set ids, from the whole sets.
+    def possible(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """``pairs`` (``a, b, slack``) without those whose outlines differ too much for the asked similarity less the slack."""
+        percent = self.percent
 
-        Only documents that stand for a set in ``pairs`` are read into words: a
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = zip(*(batch.column(c).to_pylist() for c in ("a_outline", "b_outline", "sizes", "slack")))
+                keep = []
+                for left, right, sizes, slack in rows:
+                    least = percent / 100 - slack - 1e-9
+                    keep.append(differing_cells(left, right) <= (1 - least) / (1 + least) * sizes)
+                yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+        side = lambda name: sets.select(F.col("set_id").alias(name), F.col("outline").alias(f"{name}_outline"), F.col("size").alias(f"{name}_size"))
+        both = pairs.join(side("a"), "a").join(side("b"), "b")
+        slim = both.select("a", "b", "a_outline", "b_outline", (F.col("a_size") + F.col("b_size")).alias("sizes"), F.col("slack").cast("double"))
+        return slim.mapInArrow(run, "a long, b long")
+
+    def alike(self, asked: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+        """``a, b, common, all`` (sizes of intersection and union) of the ``asked`` pairs that may be alike, from the whole sets.
+
+        Only documents that stand for a set in such a pair are read into words: a
         filter of fixed size drops nearly all others first.
         """
+        pairs = self.stored(self.possible(asked, sets), f"{name}-possible")
         width = self.width
-        sets = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         spot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-        readers = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(sets, "set_id").select(spot.alias("spot"))
+        readers = sets.join(needed, "set_id").select(spot.alias("spot"))
         words = readers.groupBy(F.shiftright("spot", 6).alias("word"))
         bits = words.agg(F.expr("bit_or(shiftleft(1L, int(spot % 64)))").alias("bits")).toPandas()  # at most FILTER_BITS / 64 rows
         filled = np.zeros(FILTER_BITS // 64, np.int64)
@@ -172,13 +209,17 @@ class Corpus:
         return self.stored(compared, name)
 
     def leaders(self, index: DataFrame) -> DataFrame:
-        """For each set, the other set that most often comes first in its index lists: ``a`` (the set), ``b``.
+        """For each set, the other set that most often is the most central in its index lists: ``a`` (the set), ``b``.
 
-        Lists are looked at by size, so that a leader is of about the set's size.  Sets
-        that share less than a tenth of their indexed shingles with any leader have none.
+        The longer the lists in which a set's rarest shingles stand, the more central it is: of a text and
+        its edited copies, the text, which is nearest to all.  Lists are looked at by size, so that a leader is
+        of about the set's size.  Sets that share less than a tenth of their indexed shingles with any leader have none.
         """
+        indexed = F.col("size") - F.ceil(F.col("size") * self.percent / 100) + 1
+        central = index.groupBy("set_id").agg((F.sum(F.col("entries") - 1) / F.first(indexed)).alias("central"))
         same_size = Window.partitionBy("shingle", self._block("size"))
-        votes = index.select("set_id", "size", F.min("set_id").over(same_size).alias("leader")).where("leader != set_id")
+        leader = F.max(F.struct("central", "set_id")).over(same_size)["set_id"]
+        votes = index.join(central, "set_id").select("set_id", "size", leader.alias("leader")).where("leader != set_id")
         counted = votes.groupBy("set_id", "size", "leader").agg(F.count("*").alias("votes"))
         best = counted.groupBy("set_id", "size").agg(F.max(F.struct("votes", "leader")).alias("best"))
         enough = F.col("best.votes") * 1000 >= F.col("size") * (100 - self.percent)
@@ -209,10 +250,13 @@ def alike_sets(documents: DataFrame, width: int, percent: int) -> tuple[DataFram
     """
     corpus = Corpus(documents, width, percent)
     described, levels = corpus.describe()
+    sets = corpus.stored(
+        described.where("doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("outline").alias("outline")), "sets"
+    )
     index = corpus.stored(corpus.index(levels), "index").withColumn("rest", F.col("size") - F.col("place"))
     is_alike = F.col("common") * 100 >= F.col("all") * percent
 
-    led = corpus.alike(corpus.leaders(index), described, "led").where(is_alike)
+    led = corpus.alike(corpus.leaders(index).withColumn("slack", F.lit(0.0)), sets, "led").where(is_alike)
     apart = 1 - F.col("common") / F.col("all")
     followers = led.select(F.col("a").alias("set_id"), F.col("b").alias("leader"), apart.alias("apart"))
     entries = corpus.stored(
@@ -228,7 +272,7 @@ def alike_sets(documents: DataFrame, width: int, percent: int) -> tuple[DataFram
         .join(led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
     pairs = corpus.stored(pairs, "leader-pairs")
-    between = corpus.alike(pairs.select("a", "b"), described, "between")
+    between = corpus.alike(pairs, sets, "between")
     links = led.select("a", "b").union(between.where(is_alike).select("a", "b"))
 
     # Followers of leaders that are near but not alike may still match each other.
@@ -247,7 +291,7 @@ def alike_sets(documents: DataFrame, width: int, percent: int) -> tuple[DataFram
         .select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b"))
         .distinct()
     )
-    found = corpus.alike(corpus.stored(members, "near-pairs"), described, "near").where(is_alike)
+    found = corpus.alike(members.withColumn("slack", F.lit(0.0)), sets, "near").where(is_alike)
     return described, links.union(found.select("a", "b"))
 
 
