@@ -27,7 +27,7 @@ PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Where splitting at every space would differ from PIECES: a space before white space or the end.
 SPACED_RUN = re.compile(f" (?:[{SPACE}]|\\Z)")
 # Distinct pieces remembered by one Python worker before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
 
 
 class _Index(dict):
