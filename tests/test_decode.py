@@ -155,3 +155,21 @@ def test_quarantine_keeps_raw_value_and_passes_valid_events(spark, data_dir, tmp
     assert valid.count() == reasons.where(F.col("reason").isNull()).count()
     assert rejected.where(F.col("value").isNull() & (F.col("reason") != "not_json")).count() == 0
     assert valid.where(F.col("timestamp").isNull() | F.col("id").isNull()).count() == 0
+
+
+def test_only_one_whole_json_object_decodes(spark):
+    good = '{"id": "a", "bytes": 1}'
+    rows = decode_rows(spark, [good, good + " \n", good + " xyz", good + '{"a": 1}', '{"id": "a", "bytes": NaN}', f"[{good}]"])
+    assert rows == [(None, "a", None, None, 1)] * 2 + [NULLS] * 4
+
+
+def test_extreme_times_are_null_and_stop_nothing(spark):
+    times = [-(2**63), 2**63 - 1, 9_223_372_036_854, -9_223_372_036_854, 0]
+    rows = decode_rows(spark, [f'{{"timestamp": {t}, "id": "a"}}' for t in times])
+    assert [r[0] for r in rows] == [None] * 4 + [0]
+
+
+def test_times_with_any_iso_zone(spark):
+    times = ["2026-03-15T04:05Z", "2026-03-15T06:05:00+02", "2026-03-15T06:05:00+0200", "20260315T040500Z"]
+    rows = decode_rows(spark, [f'{{"timestamp": "{t}"}}' for t in times])
+    assert {r[0] for r in rows} == {1_773_547_500_000_000}

@@ -8,7 +8,7 @@ becomes null, field by field.
   values therefore land in far-future years); an ISO-8601 string with a zone
   is that instant; anything else, including quoted digits, fractions and the
   misspelt key ``timestmap``, is null.  Integers beyond the timestamp range
-  (about 9.2e12 seconds) are null rather than wrapped.
+  (about 9.2e12 seconds, less room for arithmetic) are null rather than wrapped.
 * ``bytes``: a JSON integer within 64 bits, negatives kept; otherwise null.
 * ``id``, ``antenna_id``, ``app``: the JSON string exactly as written; a
   number gives its text.
@@ -35,14 +35,18 @@ PAYLOAD_SCHEMA = T.StructType(
     ]
 )
 
-# Strict JSON: no single quotes, no comments, no unquoted names.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+# Strict JSON: no single quotes, no comments, no unquoted names, no NaN.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# ISO-8601 date-time with an explicit zone, e.g. 2026-03-15T04:05:02Z.
-ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+# ISO-8601 date-time with an explicit zone, extended or basic, e.g.
+# 2026-03-15T04:05:02Z, 2026-03-15T04:05+02 or 20260315T040502+0200.
+ISO_WITH_ZONE = (
+    r"^(\d{4})-?(\d{2})-?(\d{2})T(\d{2}):?(\d{2})(?::?(\d{2})([.]\d{1,9})?)?(?:(Z)|([+-]\d{2}):?(\d{2})?)$"
+)
 
-# Largest whole number of seconds that fits a microsecond timestamp.
-MAX_EPOCH_SECONDS = 9_223_372_036_854
+# Largest number of seconds read as a time.  A microsecond timestamp could hold
+# 4 billion more; they leave room for windows and differences of times.
+MAX_EPOCH_SECONDS = 9_219_372_036_854
 
 
 def payload_text(value: Column) -> Column:
@@ -51,28 +55,51 @@ def payload_text(value: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is a valid JSON object, false otherwise (never null)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when ``text`` is exactly one valid JSON object, false otherwise (never null)."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & _closed(text), F.lit(False))
 
 
-def _event_time(text: Column, seconds: Column) -> Column:
-    in_range = F.abs(seconds) <= F.lit(MAX_EPOCH_SECONDS)
-    iso = F.get_json_object(text, "$.timestamp")
-    from_iso = F.when(
-        iso.rlike(ISO_WITH_ZONE) & is_json_object(text), F.try_to_timestamp(iso)
-    )
-    return (
-        F.when(seconds.isNotNull(), F.when(in_range, F.timestamp_seconds(seconds)))
-        .otherwise(from_iso)
-    )
+def _closed(text: Column) -> Column:
+    return F.regexp_replace(text, r"\s+$", "").endswith("}")
+
+
+def _parsed_list(text: Column) -> Column:
+    """The payload parsed as the content of an array.
+
+    ``from_json`` ignores text after a complete value; inside an array such text is an error.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), JSON_OPTIONS)
+
+
+def _only(text: Column, parsed: Column) -> Column:
+    """The element of a parsed list; null if the payload isn't exactly one JSON object."""
+    return F.when(_closed(text) & (F.size(parsed) == 1), F.get(parsed, F.lit(0)))
+
+
+def _iso_time(iso: Column) -> Column:
+    """The instant of an ISO-8601 string with a zone, else null."""
+    part = lambda n: F.regexp_extract(iso, ISO_WITH_ZONE, n)
+    filled = lambda n: F.when(part(n) == "", "00").otherwise(part(n))
+    zone = F.when(part(8) == "Z", "Z").otherwise(F.concat(part(9), F.lit(":"), filled(10)))
+    day = F.concat_ws("-", part(1), part(2), part(3))
+    clock = F.concat(F.concat_ws(":", part(4), part(5), filled(6)), part(7))
+    return F.when(iso.rlike(ISO_WITH_ZONE), F.try_to_timestamp(F.concat(day, F.lit("T"), clock, zone)))
+
+
+def _event_time(text: Column, parsed: Column) -> Column:
+    seconds = parsed["timestamp"]
+    in_range = seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
+    from_iso = F.when(parsed.isNotNull(), _iso_time(F.get_json_object(text, "$.timestamp")))
+    return F.when(seconds.isNotNull(), F.when(in_range, F.timestamp_seconds(seconds))).otherwise(from_iso)
 
 
 def decode_payload(value: Column) -> Column:
     """Struct ``<timestamp, id, antenna_id, app, bytes>`` decoded from ``value``."""
     text = payload_text(value)
-    parsed = F.from_json(text, PAYLOAD_SCHEMA, JSON_OPTIONS)
+    parsed = _only(text, _parsed_list(text))
     return F.struct(
-        _event_time(text, parsed["timestamp"]).alias("timestamp"),
+        _event_time(text, parsed).alias("timestamp"),
         parsed["id"].alias("id"),
         parsed["antenna_id"].alias("antenna_id"),
         parsed["app"].alias("app"),
@@ -99,15 +126,15 @@ def decode_records(records: DataFrame, keep: list | None = None) -> DataFrame:
             F.array(
                 F.struct(
                     text.alias("_text"),
-                    F.from_json(text, PAYLOAD_SCHEMA, JSON_OPTIONS).alias("_p"),
+                    _parsed_list(text).alias("_list"),
                 )
             )
         ),
     )
-    kept = [c for c in parsed.columns if c not in ("_text", "_p")]
-    return parsed.select(
+    kept = [c for c in parsed.columns if c not in ("_text", "_list")]
+    return parsed.select(*kept, "_text", _only(F.col("_text"), F.col("_list")).alias("_p")).select(
         *kept,
-        _event_time(F.col("_text"), F.col("_p.timestamp")).alias("timestamp"),
+        _event_time(F.col("_text"), F.col("_p")).alias("timestamp"),
         F.col("_p.id").alias("id"),
         F.col("_p.antenna_id").alias("antenna_id"),
         F.col("_p.app").alias("app"),

@@ -17,7 +17,7 @@ def unknown_devices(events: DataFrame, users: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.sum("bytes").alias("total_bytes"),
+            F.try_sum("bytes").alias("total_bytes"),
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),
         )

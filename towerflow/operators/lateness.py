@@ -61,7 +61,7 @@ def late_by_antenna(
         .groupBy(hour_start(F.col("timestamp")).alias("hour"), "antenna_id")
         .agg(
             F.count(F.lit(1)).alias("late_records"),
-            F.sum("bytes").alias("late_bytes"),
+            F.try_sum("bytes").alias("late_bytes"),
             F.max(seconds_between(F.col("arrived_at"), F.col("timestamp"))).alias("max_delay"),
         )
     )
@@ -78,13 +78,13 @@ def late_hours(decoded: DataFrame, wait_minutes: int = 10) -> DataFrame:
         .groupBy("hour")
         .agg(
             F.count(F.lit(1)).alias("late_records"),
-            F.sum("bytes").alias("late_bytes"),
+            F.try_sum("bytes").alias("late_bytes"),
             F.max("arrived_at").alias("last_arrival"),
         )
     )
 
 
-# Grid of percentages used to read small groups at an exact rank.
+# Steps of the grid of percentages at which sketches are read.
 RANK_GRID = 2000
 
 
@@ -92,26 +92,22 @@ def nearest_rank_quantiles(values: str, percentages, accuracy: int = 10_000):
     """Aggregate expressions: the count and, per percentage q, a value near rank q*n.
 
     ``percentile_approx`` answers a percentage q with the value at rank
-    ceil(q*n).  For small groups that can be a whole rank above q*n, so the
-    sketch is also read on a fine grid of percentages; a group with fewer
-    than ``RANK_GRID / 2`` values takes, for each q, the grid point strictly
-    inside the percentage interval of the nearest rank round(q*n).  Larger
-    groups take q itself, whose rank error (below 1 + n/accuracy) is far
-    inside 1% of n.  One mergeable sketch per group: nothing is gathered.
+    ceil(q*n), which can be a whole rank above q*n.  The sketch is therefore
+    read on a fine grid of percentages, at the point next to the middle of the
+    nearest rank's interval.  One mergeable sketch per group: nothing is gathered.
 
     Returns ``(sketch, picks)``: aggregate the sketch as ``_sketch`` next to
     the group's count as ``_n``, then select ``picks`` (one column per
     percentage); see ``delay_quantiles``.
     """
     grid = [i / RANK_GRID for i in range(RANK_GRID + 1)]
-    sketch = F.percentile_approx(values, grid + list(percentages), accuracy)
+    sketch = F.percentile_approx(values, grid, accuracy)
     n = F.col("_n")
     picks = []
-    for j, q in enumerate(percentages):
+    for q in percentages:
         rank = F.least(F.greatest(F.round(F.lit(q) * n), F.lit(1)), n)
         cell = F.floor(F.lit(RANK_GRID) * (rank - F.lit(0.5)) / n).cast("int")
-        direct = F.col("_sketch")[RANK_GRID + 1 + j]
-        picks.append(F.when(n >= F.lit(RANK_GRID // 2), direct).otherwise(F.col("_sketch")[cell]))
+        picks.append(F.col("_sketch")[cell])
     return sketch, picks
 
 

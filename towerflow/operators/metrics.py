@@ -52,7 +52,7 @@ def window_totals(rows: DataFrame, size: str) -> DataFrame:
     """
     return (
         rows.groupBy(F.window("timestamp", size).alias("window"), "type", "id")
-        .agg(F.sum("value").alias("value"))
+        .agg(F.try_sum("value").alias("value"))
         .select(F.col("window.start").alias("timestamp"), "id", "value", "type")
     )
 
@@ -124,7 +124,7 @@ def with_email_family(speed: DataFrame, users: DataFrame) -> DataFrame:
     rows = tagged.select("timestamp", F.inline(F.concat(own, by_email)))
     return (
         rows.groupBy("timestamp", "type", "id")
-        .agg(F.sum("value").alias("value"))
+        .agg(F.try_sum("value").alias("value"))
         .select(*METRIC_COLUMNS)
     )
 

@@ -122,7 +122,9 @@ def backfill(
         chunk = hours[i : i + step]
         first = datetime.fromtimestamp(chunk[0] * 3600, timezone.utc)
         last = datetime.fromtimestamp((chunk[-1] + 1) * 3600, timezone.utc)
-        process_hours(spark, scan_hours(archive, first, last), users, tables, chunk)
+        # Rows may be filed an hour off or without calendar columns; their time decides.
+        around = scan_hours(archive, first - timedelta(hours=1), last + timedelta(hours=1), unfiled=True)
+        process_hours(spark, around, users, tables, chunk)
 
 
 def run_all_hours(spark: SparkSession, archive_path: str, users: DataFrame, tables: ResultTables) -> None:

@@ -51,7 +51,8 @@ def user_bytes_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def email_bytes_hourly(spark: SparkSession, root: str) -> DataFrame:
-    return M.select_family(metrics_hourly(spark, root), EMAIL_BYTES)
+    """Hourly totals per e-mail, from the per-device totals alone."""
+    return M.select_family(M.with_email_family(user_bytes_hourly(spark, root), inputs.users(spark, root)), EMAIL_BYTES)
 
 
 def hourly_user_usage(spark: SparkSession, root: str) -> DataFrame:

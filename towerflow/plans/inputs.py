@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from towerflow.functions.decode import decode_records
 from towerflow.session import use_utc
 from towerflow.sources.archive import read_archive
-from towerflow.sources.parallelism import spread_if_narrow
 from towerflow.sources.tables import table_path
 from towerflow.sources.topic import read_topic
 from towerflow.sources.users import read_users
@@ -26,7 +25,7 @@ USER_CHANGES = "user_updates"
 
 def topic_records(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return spread_if_narrow(read_topic(spark, table_path(root, TOPIC)))
+    return read_topic(spark, table_path(root, TOPIC))
 
 
 def decoded_topic(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +48,7 @@ def archive(spark: SparkSession, root: str) -> DataFrame:
 
 def archived_events(spark: SparkSession, root: str) -> DataFrame:
     events = archive(spark, root).select("timestamp", "id", "antenna_id", "app", "bytes")
-    return spread_if_narrow(events)
+    return events
 
 
 def users(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from towerflow.operators.lateness import late_hours as late_hours_of
 from towerflow.operators.quality import outcome_summary, split_valid, validate
 from towerflow.operators.serving import reconcile, serving_view as serve
 from towerflow.plans import inputs
+from towerflow.session import new_work_dir
 from towerflow.plans.batch_queries import metrics_hourly
 from towerflow.plans.sql_common import DECODED_TOPIC, FIVE_MINUTE, bucket, hourly_over
 from towerflow.schemas import ANTENNA_BYTES, APP_BYTES, USER_BYTES
@@ -41,15 +42,16 @@ def _validated(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_events(spark: SparkSession, root: str) -> DataFrame:
     """Each record's first validation failure, or null when it is usable."""
+    quarantine_topic(spark, root, new_work_dir(spark, "quarantine"))
     return _validated(spark, root).select("partition", "offset", "reason")
 
 
 def quarantine_topic(spark: SparkSession, root: str, quarantine_path: str) -> DataFrame:
-    """Write unusable records (raw value and reason) to ``quarantine_path``; return usable events."""
+    """Replace ``quarantine_path`` by the unusable records (raw value and reason); return usable events."""
     validated = _validated(spark, root)
     valid, rejected = split_valid(validated)
     rejected.select("partition", "offset", "arrived_at", "value", "reason").write.mode(
-        "append"
+        "overwrite"
     ).parquet(quarantine_path)
     return valid
 

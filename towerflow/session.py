@@ -43,8 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder)
     and applied to the context, so ``Dataset.checkpoint()`` writes there.
-    Only when neither is set, as in a local test session, a private folder is
-    created and registered as the checkpoint folder.
+    Only when neither is set in a local session, a private folder is created
+    and registered as the checkpoint folder; on a cluster that is an error.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -53,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         context.setCheckpointDir(configured)
         current = context.getCheckpointDir()
     if not current and not configured:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="towerflow-checkpoints-"))
         current = context.getCheckpointDir()
     return (configured or current).rstrip("/")

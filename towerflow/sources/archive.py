@@ -46,8 +46,11 @@ def scan_hour(archive: DataFrame, hour: datetime) -> DataFrame:
     return archive.where(hour_predicate(hour))
 
 
-def scan_hours(archive: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Rows of the archived UTC hours in ``[start, end)``, pruned by partition."""
+def scan_hours(archive: DataFrame, start: datetime, end: datetime, unfiled: bool = False) -> DataFrame:
+    """Rows of the archived UTC hours in ``[start, end)``, pruned by partition.
+
+    ``unfiled`` adds the rows whose calendar columns are not all known.
+    """
     s, e = to_utc(start), to_utc(end)
     key = (
         F.col("year").cast("bigint") * 1_000_000
@@ -61,4 +64,5 @@ def scan_hours(archive: DataFrame, start: datetime, end: datetime) -> DataFrame:
 
     # Whole hours only: an end inside an hour still covers that hour's start.
     end_key = as_key(e) if (e.minute, e.second, e.microsecond) == (0, 0, 0) else as_key(e) + 1
-    return archive.where((key >= as_key(s)) & (key < end_key))
+    inside = (key >= as_key(s)) & (key < end_key)
+    return archive.where(inside | key.isNull() if unfiled else inside)

@@ -25,21 +25,19 @@ def stream_topic_files(
 ) -> DataFrame:
     """Stream the Parquet files of a topic export at ``path``.
 
-    ``path`` may be a single file or a folder of files; each micro-batch reads
-    files not seen before (at most ``files_per_batch`` of them).  A single
-    exported file arrives as one micro-batch of as many tasks as it has row
-    groups, often one or two, so its records are spread round-robin over the
-    cluster's cores before anything else runs on them.
+    ``path`` may be a single file or a folder of files, whatever its name; each
+    micro-batch reads files not seen before (at most ``files_per_batch`` of
+    them).  A path that doesn't exist raises an error.
     """
-    folder, _, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    if name.endswith(".parquet"):
-        # A single file: watch its folder but only pick that file.
-        records = reader.option("pathGlobFilter", name).parquet(folder)
-        return records.repartition(spark.sparkContext.defaultParallelism)
-    return reader.parquet(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location)
+    if status.isDirectory():
+        return reader.parquet(path)
+    # A file stream watches folders: take the file's own and pick only that file.
+    return reader.option("pathGlobFilter", location.getName()).parquet(str(location.getParent()))
 
 
 def kafka_options(

@@ -38,6 +38,7 @@ from towerflow.schemas import (
     SPEED_WINDOW,
     WATERMARK_DELAY,
 )
+from towerflow.session import use_utc
 from towerflow.sinks.tables import BatchKeyedTable
 
 
@@ -205,7 +206,7 @@ def start_table_sink(
     """Write each micro-batch of ``df`` to ``table``; replays overwrite their own batch."""
     writer = (
         df.writeStream.outputMode("append")
-        .foreachBatch(table.write_batch)
+        .foreachBatch(table.of_checkpoint(checkpoint).write_batch)
         .option("checkpointLocation", checkpoint)
     )
     if name:
@@ -240,6 +241,7 @@ def run_speed_layer(
     at that moment and kept by the checkpoint afterwards); size it for the
     expected number of open (window, family, id) keys.
     """
+    use_utc(spark)
     events = decoded_stream(records)
     archive = start_archive(
         events,
