@@ -87,7 +87,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, neighbours: int = NEIGHB
         # A code is met once per radius and segment; it counts in the first segment that is as near as any.
         first = F.array_position(F.array(*apart), F.array_min(F.array(*apart))) - 1
         met = (
-            index.join(probes, ["segment", "value"])
+            index.join(probes.hint("merge"), ["segment", "value"])  # far more probes than their estimated size tells
             .withColumn("differing", differing)
             .where((F.array_min(F.array(*apart)) == radius) & (first == F.col("segment")))
             .select("query", F.bit_count("differing").alias("distance"), F.explode("ids").alias("vec_id"))

@@ -284,11 +284,15 @@ def alike_sets(documents: DataFrame, width: int, percent: int) -> tuple[DataFram
     for side in ("a", "b"):
         near = near.join(groups.toDF(side, f"{side}_group"), side, "left").withColumn(f"{side}_group", F.coalesce(f"{side}_group", side))
     open_pairs = corpus.stored(near.where("a_group != b_group").select("a", "b", "gap"), "near-leaders")
-    asked = open_pairs.toDF("leader", "partner", "gap").union(open_pairs.select("b", "a", "gap"))
+    # Sets without a leader lead themselves, at no distance.
+    names = open_pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    alone = names.join(followers, "set_id", "left_anti").select("set_id", F.col("set_id").alias("leader"), F.lit(0.0).alias("apart"))
+    sides = followers.union(alone)
     members = (
-        corpus.meetings(entries.join(asked, "leader"), entries.join(asked.select("leader").distinct(), "leader", "left_semi"))
-        .where((F.col("partner") == F.col("other_leader")) & (F.col("apart") + F.col("other_apart") >= F.col("gap")))
-        .select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b"))
+        open_pairs.join(sides.toDF("one", "a", "one_apart"), "a")
+        .join(sides.toDF("other", "b", "other_apart"), "b")
+        .where(F.col("one_apart") + F.col("other_apart") >= F.col("gap"))
+        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         .distinct()
     )
     found = corpus.alike(members.withColumn("slack", F.lit(0.0)), sets, "near").where(is_alike)
