@@ -288,8 +288,11 @@ def alike_sets(documents: DataFrame, width: int, percent: int) -> tuple[DataFram
     names = open_pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     alone = names.join(followers, "set_id", "left_anti").select("set_id", F.col("set_id").alias("leader"), F.lit(0.0).alias("apart"))
     sides = followers.union(alone)
+    reach = sides.groupBy("leader").agg(F.max("apart").alias("reach")).toDF("b", "reach")
     members = (
-        open_pairs.join(sides.toDF("one", "a", "one_apart"), "a")
+        open_pairs.join(reach, "b")
+        .join(sides.toDF("one", "a", "one_apart"), "a")
+        .where(F.col("one_apart") + F.col("reach") >= F.col("gap"))  # else no follower of the other leader is near enough
         .join(sides.toDF("other", "b", "other_apart"), "b")
         .where(F.col("one_apart") + F.col("other_apart") >= F.col("gap"))
         .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
