@@ -4,6 +4,8 @@ import os
 import zlib
 
 import numpy as np
+import random
+
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -81,6 +83,27 @@ def test_alike_documents_match_brute_force(documents):
     assert kept.columns == documents.columns and kept.count() == len(set(component))
 
 
+def test_many_near_copies_group_as_by_brute_force(spark):
+    """Edited copies of one text, many of them just short of being alike to it but not to each other."""
+    draw = random.Random(1)
+    base, texts = [f"w{draw.randrange(3000)}" for _ in range(150)], []
+    for _ in range(150):
+        words = list(base)
+        for _ in range(draw.randrange(9)):
+            words[draw.randrange(150)] = f"w{draw.randrange(3000)}"
+        texts.append(words[: 150 - draw.choice([0, 0, draw.randrange(20)])])
+    sets = [{tuple(words[k : k + 4]) for k in range(len(words) - 3)} for words in texts]
+    group = list(range(len(sets)))
+    for i, one in enumerate(sets):
+        for j, other in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(one & other) >= 85 * len(one | other):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = jaccard.similar_documents(rows, 4, 85).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == group and len(set(group)) > 1
+
+
 def test_personal_data_by_rule_and_by_pattern(spark, documents):
     found = personal_data.redact(documents).where("doc_id = 12").first()
     assert found.text == "mail [email] or [phone], card [card] at [ip]" and found.ids == 12

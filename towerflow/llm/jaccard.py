@@ -165,13 +165,12 @@ class Corpus:
         slim = both.select("a", "b", "a_outline", "b_outline", (F.col("a_size") + F.col("b_size")).alias("sizes"), F.col("slack").cast("double"))
         return slim.mapInArrow(run, "a long, b long")
 
-    def alike(self, asked: DataFrame, sets: DataFrame, name: str) -> DataFrame:
-        """``a, b, common, all`` (sizes of intersection and union) of the ``asked`` pairs that may be alike, from the whole sets.
+    def whole_sets(self, pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+        """``set_id, shingles`` of all sets in ``pairs`` (``a, b``).
 
         Only documents that stand for a set in such a pair are read into words: a
         filter of fixed size drops nearly all others first.
         """
-        pairs = self.stored(self.possible(asked, sets), f"{name}-possible")
         width = self.width
         needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         spot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
@@ -192,6 +191,12 @@ class Corpus:
                     lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(found).view(np.int64)))
                     yield pa.RecordBatch.from_arrays([pa.array([digest(s) for s in found], pa.int64()), lists], ["set_id", "shingles"])
 
+        texts = self.documents.where("doc_id is not null").select(spot.alias("spot"), "text").mapInArrow(read, "set_id long, shingles array<long>")
+        return self.stored(texts, f"{name}-sets")
+
+    def compared(self, pairs: DataFrame, whole: DataFrame, name: str) -> DataFrame:
+        """``a, b, common, all``: sizes of the intersection and union of each pair of ``whole`` sets."""
+
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = []
@@ -202,11 +207,75 @@ class Corpus:
                 common, union = np.array(found, np.int64).reshape(-1, 2).T
                 yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(common), pa.array(union)], ["a", "b", "common", "all"])
 
-        texts = self.documents.where("doc_id is not null").select(spot.alias("spot"), "text").mapInArrow(read, "set_id long, shingles array<long>")
-        whole = self.stored(texts, f"{name}-sets")
         both = pairs.join(whole.toDF("a", "left"), "a").join(whole.toDF("b", "right"), "b")
-        compared = both.mapInArrow(compare, "a long, b long, common long, all long").distinct()
-        return self.stored(compared, name)
+        return self.stored(both.mapInArrow(compare, "a long, b long, common long, all long").distinct(), name)
+
+    def alike(self, asked: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+        """``a, b, common, all`` of the ``asked`` pairs (``a, b, slack``) that may be alike, from the whole sets."""
+        pairs = self.stored(self.possible(asked, sets), f"{name}-possible")
+        return self.compared(pairs, self.whole_sets(pairs, sets, name), name)
+
+    def differences(self, pairs: DataFrame, whole: DataFrame, name: str) -> DataFrame:
+        """A row for each ``shingle`` that only one set of a pair has: ``a, b, inside`` as in ``pairs``, their number ``apart``, and whether the two are ``alike``."""
+        percent = self.percent
+        names = ["a", "b", "inside", "apart", "alike", "shingle"]
+
+        def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(batch.num_rows):
+                    left, right = (batch.column(side)[row].values.to_numpy() for side in ("left", "right"))
+                    only = np.setxor1d(left, right)
+                    union = (len(left) + len(right) + len(only)) // 2
+                    alike = (union - len(only)) * 100 >= union * percent
+                    same = [batch.column(c)[row] for c in names[:3]] + [pa.scalar(len(only), pa.int64()), pa.scalar(alike)]
+                    yield pa.RecordBatch.from_arrays([*(pa.repeat(value, len(only)) for value in same), pa.array(only)], names)
+
+        both = pairs.join(whole.dropDuplicates(["set_id"]).toDF("a", "left"), "a").join(whole.dropDuplicates(["set_id"]).toDF("b", "right"), "b")
+        return self.stored(both.mapInArrow(differ, "a long, b long, inside boolean, apart long, alike boolean, shingle long"), name)
+
+    def links_around(self, near: DataFrame, followers: DataFrame, sets: DataFrame) -> DataFrame:
+        """Links ``a, b`` between the groups of leaders that are ``near`` each other (``a, b, gap``) but not alike.
+
+        The leader with more followers is the centre.  Each set of the other group is compared with it.  One that is not
+        alike to the centre can be alike to a follower only if both differ from the centre in the same
+        shingles: in more than ``(1 - c) / 2`` of the follower's, with ``c = (1 - t) / (1 + t)`` for a least similarity ``t``.
+        So followers look partners up by their differences, starting with those that fewest sets of other groups have.
+        """
+        held = followers.groupBy("leader").agg(F.count("*").alias("n"), F.max("apart").alias("reach"))
+        side = lambda c: held.toDF(c, f"{c}_n", f"{c}_reach")
+        sided = near.join(side("a"), "a", "left").join(side("b"), "b", "left").fillna(0)
+        first = F.col("a_n") >= F.col("b_n")
+        around = sided.select(
+            F.when(first, F.col("a")).otherwise(F.col("b")).alias("a"),
+            F.when(first, F.col("b")).otherwise(F.col("a")).alias("leader"),
+            F.when(first, F.col("a_reach")).otherwise(F.col("b_reach")).alias("reach"),
+            "gap",
+        )
+        group = followers.select("leader", F.col("set_id").alias("b"), "apart")
+        itself = around.select("leader", F.col("leader").alias("b"), F.lit(0.0).alias("apart")).distinct()
+        outside = around.join(group.union(itself), "leader").where(F.col("apart") + F.col("reach") >= F.col("gap"))
+        inside = group.withColumnRenamed("leader", "a").join(around, "a", "left_semi")
+        pairs = self.stored(
+            outside.select("a", "b", F.lit(False).alias("inside")).distinct().union(inside.select("a", "b", F.lit(True).alias("inside"))), "around"
+        )
+        whole = self.whole_sets(pairs, sets, "around")
+        differing = self.differences(pairs, whole, "differences")
+
+        others = differing.where("not inside and not alike")
+        holders = others.groupBy("a", "shingle").agg(F.count("*").alias("holders"))
+        rarest = Window.partitionBy("a", "b").orderBy(F.coalesce("holders", F.lit(0)), "shingle")
+        share = self.percent / (100 + self.percent)  # (1 - c) / 2
+        looked_up = (
+            differing.where("inside")
+            .join(holders, ["a", "shingle"], "left")
+            .withColumn("place", F.row_number().over(rarest))
+            .where((F.col("place") <= F.col("apart") - F.floor(F.col("apart") * share - 1e-9)) & F.col("holders").isNotNull())
+        )
+        met = looked_up.select("a", "shingle", F.col("b").alias("one")).join(others.select("a", "shingle", F.col("b").alias("other")), ["a", "shingle"])
+        partners = met.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"), F.lit(0.0).alias("slack")).distinct()
+        possible = self.stored(self.possible(partners, sets), "around-possible")
+        found = self.compared(possible, whole, "around-compared").where(F.col("common") * 100 >= F.col("all") * self.percent)
+        return differing.where("not inside and alike").select("a", "b").distinct().union(found.select("a", "b"))
 
     def leaders(self, index: DataFrame) -> DataFrame:
         """For each set, the other set that most often is the most central in its index lists: ``a`` (the set), ``b``.
@@ -284,22 +353,7 @@ def alike_sets(documents: DataFrame, width: int, percent: int) -> tuple[DataFram
     for side in ("a", "b"):
         near = near.join(groups.toDF(side, f"{side}_group"), side, "left").withColumn(f"{side}_group", F.coalesce(f"{side}_group", side))
     open_pairs = corpus.stored(near.where("a_group != b_group").select("a", "b", "gap"), "near-leaders")
-    # Sets without a leader lead themselves, at no distance.
-    names = open_pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    alone = names.join(followers, "set_id", "left_anti").select("set_id", F.col("set_id").alias("leader"), F.lit(0.0).alias("apart"))
-    sides = followers.union(alone)
-    reach = sides.groupBy("leader").agg(F.max("apart").alias("reach")).toDF("b", "reach")
-    members = (
-        open_pairs.join(reach, "b")
-        .join(sides.toDF("one", "a", "one_apart"), "a")
-        .where(F.col("one_apart") + F.col("reach") >= F.col("gap"))  # else no follower of the other leader is near enough
-        .join(sides.toDF("other", "b", "other_apart"), "b")
-        .where(F.col("one_apart") + F.col("other_apart") >= F.col("gap"))
-        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-        .distinct()
-    )
-    found = corpus.alike(members.withColumn("slack", F.lit(0.0)), sets, "near").where(is_alike)
-    return described, links.union(found.select("a", "b"))
+    return described, links.union(corpus.links_around(open_pairs, followers, sets))
 
 
 def similar_documents(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
