@@ -1,11 +1,10 @@
 """Operators on documents, on small odd rows: nulls, empty and long texts, copies, extra columns."""
 
 import os
+import random
 import zlib
 
 import numpy as np
-import random
-
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
