@@ -20,6 +20,8 @@ BATCH_CASES = [
     (B.email_bytes_hourly, B.EMAIL_BYTES_HOURLY_SQL),
     (B.hourly_user_usage, B.HOURLY_USER_USAGE_SQL),
     (B.quota_violations, B.QUOTA_VIOLATIONS_SQL),
+    (B.antenna_app_mix_hourly, B.ANTENNA_APP_MIX_HOURLY_SQL),
+    (B.quota_audit, B.QUOTA_AUDIT_SQL),
     (Q.decode_events, Q.DECODE_EVENTS_SQL),
     (Q.validate_events, Q.VALIDATE_EVENTS_SQL),
     (Q.validation_summary, Q.VALIDATION_SUMMARY_SQL),
@@ -28,6 +30,8 @@ BATCH_CASES = [
     (Q.late_events, Q.LATE_EVENTS_SQL),
     (Q.late_hours, Q.LATE_HOURS_SQL),
     (Q.late_events_by_antenna, Q.LATE_EVENTS_BY_ANTENNA_SQL),
+    (Q.antenna_silences, Q.ANTENNA_SILENCES_SQL),
+    (Q.quota_alert_lead_time, Q.QUOTA_ALERT_LEAD_TIME_SQL),
     (Q.metrics_5m, Q.METRICS_5M_SQL),
     (Q.antenna_bytes_5m, Q.ANTENNA_BYTES_5M_SQL),
     (Q.user_bytes_5m, Q.USER_BYTES_5M_SQL),
@@ -37,6 +41,7 @@ BATCH_CASES = [
     (Q.layer_reconciliation, Q.LAYER_RECONCILIATION_SQL),
     (D.user_dimension_load, D.USER_DIMENSION_LOAD_SQL),
     (D.user_dimension_upsert, D.USER_DIMENSION_UPSERT_SQL),
+    (D.user_history, D.USER_HISTORY_SQL),
 ]
 
 JOB_CASES = [
@@ -52,6 +57,7 @@ JOB_CASES = [
     (J.batch_job, J.BATCH_JOB_SQL),
     (J.batch_jdbc_sink, J.BATCH_JDBC_SINK_SQL),
     (J.batch_backfill, J.BATCH_BACKFILL_SQL),
+    (J.late_hours_rerun, J.LATE_HOURS_RERUN_SQL),
     (J.topic_metrics_hourly, J.TOPIC_METRICS_HOURLY_SQL),
     (J.topic_quota_violations, J.TOPIC_QUOTA_VIOLATIONS_SQL),
 ]

@@ -42,6 +42,18 @@ def test_replace_hours_is_idempotent_and_local(spark, tmp_path):
     assert content(table, spark) == [(1, "y", 4), (2, "z", 9)]
 
 
+def test_readers_keep_an_hour_while_it_is_replaced(spark, tmp_path):
+    table = HourlyTable(str(tmp_path / "t"), METRIC_SCHEMA)
+    table.replace_hours(spark, rows(spark, (at(1, 1), "old", 1), (at(1, 2), "b", 2)), None)
+    reader = table.read(spark)
+    table.replace_hours(spark, rows(spark, (at(1, 1), "new", 1)), hours_between(at(1, 1), at(1, 2)))
+    assert {r.id for r in reader.collect()} == {"old", "b"}
+    assert {r.id for r in table.read(spark).collect()} == {"new", "b"}
+    # A run over everything leaves nothing of earlier hours.
+    table.replace_hours(spark, rows(spark, (at(1, 3), "c", 3)), None)
+    assert content(table, spark) == [(3, "c", 3)]
+
+
 def test_batch_hour_rerun_changes_nothing(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
     tables = J.ResultTables(str(tmp_path / "tables"))

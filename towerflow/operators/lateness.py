@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerflow.functions.time import hour_start, seconds_between, window_start
@@ -67,15 +67,17 @@ def late_by_antenna(
     )
 
 
+def arrived_late(wait_minutes: int = 10) -> Column:
+    """Whether a record arrived after its event hour's batch run (hour end + wait); null without event time."""
+    runs_at = F.unix_micros(hour_start("timestamp")) + F.lit(_micros(60 + wait_minutes))
+    return F.unix_micros("arrived_at") >= runs_at
+
+
 def late_hours(decoded: DataFrame, wait_minutes: int = 10) -> DataFrame:
-    """Event hours that got records after their batch run (hour end + wait)."""
-    hour = hour_start(F.col("timestamp"))
-    runs_at = F.unix_micros(hour) + F.lit(_micros(60 + wait_minutes))
+    """Event hours that got records after their batch run."""
     return (
-        decoded.where(F.col("timestamp").isNotNull())
-        .select(hour.alias("hour"), "bytes", "arrived_at", runs_at.alias("_runs_at"))
-        .where(F.unix_micros("arrived_at") >= F.col("_runs_at"))
-        .groupBy("hour")
+        decoded.where(arrived_late(wait_minutes))
+        .groupBy(hour_start("timestamp").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("late_records"),
             F.try_sum("bytes").alias("late_bytes"),

@@ -66,6 +66,15 @@ def family_metrics(
     return window_totals(unpivot_families(events, families or SPEED_FAMILIES), size)
 
 
+def antenna_app_totals(events: DataFrame, size: str = BATCH_WINDOW) -> DataFrame:
+    """Bytes per window, antenna and app; a null antenna or app is a value of its own."""
+    return (
+        events.groupBy(F.window("timestamp", size).alias("window"), "antenna_id", "app")
+        .agg(F.try_sum("bytes").alias("value"))
+        .select(F.col("window.start").alias("timestamp"), "antenna_id", "app", "value")
+    )
+
+
 def five_minute_metrics(enriched: DataFrame, size: str = SPEED_WINDOW) -> DataFrame:
     """The speed layer's metrics: per antenna, device and app over enriched events."""
     return family_metrics(enriched, size, SPEED_FAMILIES)

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerflow.functions.time import epoch_hour
+from towerflow.operators.lateness import arrived_late, late_hours
 from towerflow.operators.metrics import family_metrics, hourly_metrics, with_email_family
 from towerflow.operators.quota import over_quota, usage_from_device_totals
 from towerflow.plans import inputs
 from towerflow.plans.batch_queries import DEFAULT_HOUR
-from towerflow.plans.sql_common import ARCHIVE_HOURLY, DECODED_TOPIC, hourly_over
+from towerflow.plans.sql_common import ARCHIVE_HOURLY, DECODED_TOPIC, bucket, hourly_over
 from towerflow.plans.stream_queries import topic_stream
 from towerflow.schemas import (
     BATCH_WINDOW,
@@ -130,12 +131,33 @@ def backfill(
 def run_all_hours(spark: SparkSession, archive_path: str, users: DataFrame, tables: ResultTables) -> None:
     """Run the batch job over every hour the archive holds.
 
-    No list of hours is gathered: each table's dynamic overwrite replaces
-    exactly the hours that have results, however many the archive spans.
+    The results become the tables' whole content, however many hours the archive spans.
     """
     process_hours(spark, read_archive(spark, archive_path), users, tables, None)
 
 
+def rerun_late_hours(spark: SparkSession, decoded: DataFrame, users: DataFrame, tables: ResultTables) -> DataFrame:
+    """Run the batch job again for hours that got records after their run; return the totals that this corrects.
+
+    ``decoded`` are all events with ``arrived_at``.  Only the list of late hours reaches the driver.  The old
+    totals are still read from their own files after the new ones are published.
+    """
+    late = [r[0] for r in late_hours(decoded).select(epoch_hour("hour")).collect()]
+    published = tables.bytes_hourly.read(spark, late)
+    process_hours(spark, decoded, users, tables, late)
+    old, new = published.alias("old"), tables.bytes_hourly.read(spark, late).alias("new")
+    same = F.expr("old.timestamp = new.timestamp AND old.type = new.type AND old.id <=> new.id")
+    return (
+        old.join(new, same, "full")
+        .where("NOT old.value <=> new.value")
+        .select(
+            *(F.coalesce(f"old.{c}", f"new.{c}").alias(c) for c in ("timestamp", "type", "id")),
+            F.col("old.value").alias("published_value"),
+            F.col("new.value").alias("corrected_value"),
+        )
+    )
+
+
 def metrics_hourly_for(spark: SparkSession, root: str, start: datetime, end: datetime | None = None) -> DataFrame:
     """Hourly metrics of the archive restricted to ``[start, end)`` (default: one hour)."""
     end = end or start + timedelta(hours=1)
@@ -178,6 +200,14 @@ def batch_backfill(spark: SparkSession, root: str) -> DataFrame:
     return tables.bytes_hourly.read(spark, hours_between(start, end))
 
 
+def late_hours_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every hour as it stood ten minutes after its end, then rerun the late ones; return the corrections."""
+    tables = ResultTables(new_work_dir(spark, "late-hours"))
+    decoded, users = inputs.decoded_topic(spark, root), inputs.users(spark, root)
+    process_hours(spark, decoded.where(~arrived_late()), users, tables, None)
+    return rerun_late_hours(spark, decoded, users, tables)
+
+
 def _topic_through_archive(spark: SparkSession, root: str) -> ResultTables:
     work = new_work_dir(spark, "topic-batch")
     events = speed.decoded_stream(topic_stream(spark, root))
@@ -226,3 +256,15 @@ TOPIC_METRICS_HOURLY_SQL = _TOPIC_HOURLY + '\nSELECT "timestamp", id, value, typ
 TOPIC_QUOTA_VIOLATIONS_SQL = (
     _TOPIC_HOURLY + '\nSELECT email, usage, quota, "timestamp" FROM usage WHERE usage > quota'
 )
+
+LATE_HOURS_RERUN_SQL = "WITH " + DECODED_TOPIC + f""",
+on_time AS (
+  SELECT * FROM decoded
+  WHERE epoch_us(arrived_at) < epoch_us({bucket('"timestamp"', 3600)}) + 4200000000
+), published AS (WITH {hourly_over("on_time")} SELECT * FROM mh),
+corrected AS (WITH {hourly_over("decoded")} SELECT * FROM mh)
+SELECT coalesce(p."timestamp", c."timestamp") AS "timestamp", coalesce(p.type, c.type) AS type,
+       coalesce(p.id, c.id) AS id, p.value AS published_value, c.value AS corrected_value
+FROM published p FULL JOIN corrected c
+  ON p."timestamp" = c."timestamp" AND p.type = c.type AND p.id IS NOT DISTINCT FROM c.id
+WHERE p.value IS DISTINCT FROM c.value"""

@@ -5,12 +5,15 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from towerflow.operators import metrics as M
 from towerflow.operators.enrich import enrich
+from towerflow.operators.history import disputed_verdicts
 from towerflow.operators.quota import hourly_usage, over_quota
 from towerflow.plans import inputs
-from towerflow.plans.sql_common import ARCHIVE_HOURLY
+from towerflow.plans.dimension_jobs import USER_VERSIONS, user_history
+from towerflow.plans.sql_common import ARCHIVE_HOURLY, bucket
 from towerflow.schemas import ANTENNA_BYTES, APP_BYTES, EMAIL_BYTES, USER_BYTES
 from towerflow.sources.archive import scan_hour
 
@@ -55,6 +58,17 @@ def email_bytes_hourly(spark: SparkSession, root: str) -> DataFrame:
     return M.select_family(M.with_email_family(user_bytes_hourly(spark, root), inputs.users(spark, root)), EMAIL_BYTES)
 
 
+def antenna_app_mix_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly bytes per antenna and app: what each cell carries, for capacity planning."""
+    return M.antenna_app_totals(inputs.archived_events(spark, root))
+
+
+def quota_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Hours whose quota verdict differs between the quota then in force and today's."""
+    usage = user_bytes_hourly(spark, root).where("id IS NOT NULL").select("timestamp", "id", F.col("value").alias("usage"))
+    return disputed_verdicts(usage, user_history(spark, root))
+
+
 def hourly_user_usage(spark: SparkSession, root: str) -> DataFrame:
     """Hourly usage of each known device beside its e-mail and quota."""
     return hourly_usage(inputs.archived_events(spark, root), inputs.users(spark, root))
@@ -96,3 +110,20 @@ HOURLY_USER_USAGE_SQL = ARCHIVE_HOURLY + '\nSELECT "timestamp", id, email, quota
 QUOTA_VIOLATIONS_SQL = (
     ARCHIVE_HOURLY + '\nSELECT email, usage, quota, "timestamp" FROM usage WHERE usage > quota'
 )
+
+ANTENNA_APP_MIX_HOURLY_SQL = f"""
+SELECT {bucket('"timestamp"', 3600)} AS "timestamp", antenna_id, app, CAST(sum(bytes) AS BIGINT) AS value
+FROM event_archive WHERE "timestamp" IS NOT NULL GROUP BY 1, 2, 3"""
+
+QUOTA_AUDIT_SQL = "WITH " + USER_VERSIONS + f""",
+device_hours AS (
+  SELECT {bucket('"timestamp"', 3600)} AS "timestamp", id, CAST(sum(bytes) AS BIGINT) AS usage
+  FROM event_archive WHERE "timestamp" IS NOT NULL AND id IS NOT NULL GROUP BY 1, 2
+), judged AS (
+  SELECT h.*, t.quota AS quota_then, n.quota AS quota_now
+  FROM device_hours h
+  LEFT JOIN versions t ON h.id = t.id AND (t.valid_from IS NULL OR t.valid_from <= h."timestamp")
+                      AND (t.valid_to IS NULL OR t.valid_to > h."timestamp")
+  LEFT JOIN versions n ON h.id = n.id AND n.valid_to IS NULL
+)
+SELECT * FROM judged WHERE coalesce(usage > quota_then, false) <> coalesce(usage > quota_now, false)"""

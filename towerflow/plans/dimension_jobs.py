@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from towerflow.operators.dimension import apply_changes, load_dimension
+from towerflow.operators.history import user_versions
 from towerflow.plans import inputs
 from towerflow.schemas import USER_COLUMNS
 from towerflow.session import checkpoint_root, new_work_dir
@@ -54,6 +55,12 @@ def user_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
     return merge_changes(spark, inputs.user_changes(spark, root), dimension)
 
 
+def user_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which name, e-mail and quota applied to each device when."""
+    loaded, _ = load_dimension(inputs.users(spark, root))
+    return user_versions(loaded, inputs.user_changes(spark, root))
+
+
 # SQL statements of what the jobs above return (see towerflow.plans.sql_common).
 
 _LOADED = """
@@ -74,3 +81,17 @@ last AS (
 SELECT id, name, email, quota FROM loaded WHERE id NOT IN (SELECT id FROM last)
 UNION ALL
 SELECT id, name, email, quota FROM last WHERE op <> 'delete'"""
+
+USER_VERSIONS = _LOADED + """,
+steps AS (
+  SELECT id, name, email, quota, 'insert' AS op, CAST(NULL AS TIMESTAMPTZ) AS valid_from FROM loaded
+  UNION ALL
+  SELECT id, name, email, quota, op, changed_at FROM (SELECT DISTINCT * FROM user_updates)
+  QUALIFY row_number() OVER (PARTITION BY id, changed_at ORDER BY change_id DESC) = 1
+), versions AS (
+  SELECT id, name, email, quota, valid_from, valid_to
+  FROM (SELECT *, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST) AS valid_to FROM steps)
+  WHERE op <> 'delete'
+)"""
+
+USER_HISTORY_SQL = "WITH " + USER_VERSIONS + "\nSELECT * FROM versions"

@@ -17,8 +17,10 @@ from towerflow.operators.lateness import (
     late_records,
 )
 from towerflow.operators.lateness import late_hours as late_hours_of
+from towerflow.operators.lead_time import quota_alert_lead_time as alert_lead_time
 from towerflow.operators.quality import outcome_summary, split_valid, validate
 from towerflow.operators.serving import reconcile, serving_view as serve
+from towerflow.operators.silences import antenna_silences as silences
 from towerflow.plans import inputs
 from towerflow.session import new_work_dir
 from towerflow.plans.batch_queries import metrics_hourly
@@ -91,6 +93,17 @@ def arrival_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return delay_quantiles(inputs.decoded_topic(spark, root))
 
 
+def antenna_silences(spark: SparkSession, root: str) -> DataFrame:
+    """Times in which an antenna sent nothing for an hour or more, those still going on included."""
+    last_arrival = inputs.topic_records(spark, root).agg(F.max("timestamp"))
+    return silences(inputs.decoded_topic(spark, root), last_arrival)
+
+
+def quota_alert_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per quota violation, minutes between the streaming alert and the batch result."""
+    return alert_lead_time(inputs.decoded_topic(spark, root), inputs.users(spark, root))
+
+
 def enriched_topic_events(spark: SparkSession, root: str) -> DataFrame:
     return enrich(inputs.topic_events(spark, root), inputs.users(spark, root))
 
@@ -237,3 +250,35 @@ SELECT coalesce(b."timestamp", s."timestamp") AS "timestamp", coalesce(b.type, s
 FROM b FULL OUTER JOIN s
   ON b."timestamp" = s."timestamp" AND b.type = s.type AND b.id IS NOT DISTINCT FROM s.id
 WHERE b.value IS DISTINCT FROM s.value"""
+
+ANTENNA_SILENCES_SQL = "WITH " + DECODED_TOPIC + """,
+heard AS (
+  SELECT antenna_id, arrived_at AS silent_from,
+         lead(arrived_at) OVER (PARTITION BY antenna_id ORDER BY arrived_at) AS silent_to
+  FROM decoded WHERE antenna_id IS NOT NULL
+), lengths AS (
+  SELECT *, (epoch_us(coalesce(silent_to, (SELECT max("timestamp") FROM device_messages)))
+             - epoch_us(silent_from)) / 60000000.0 AS minutes
+  FROM heard
+)
+SELECT * FROM lengths WHERE minutes >= 60"""
+
+QUOTA_ALERT_LEAD_TIME_SQL = "WITH " + DECODED_TOPIC + f""",
+joined AS (
+  SELECT epoch_us(d."timestamp") AS t, epoch_us(arrived_at) AS a, epoch_us(d."timestamp") // 3600000000 AS h,
+         d.id, u.email, u.quota, bytes
+  FROM decoded d JOIN user_metadata u ON d.id = u.id
+  WHERE epoch_us(d."timestamp") <= epoch_us(arrived_at) + 3600000000
+), closed AS (
+  SELECT h, (SELECT min(a) FROM joined j WHERE j.t >= (hours.h + 1) * 3600000000 + 60000000) AS closed_at
+  FROM (SELECT DISTINCT h FROM joined) hours
+), sums AS (
+  SELECT h, id, email, quota, closed_at, (h + 1) * 3600000000 + 600000000 AS batch_at,
+         CAST(sum(bytes) AS BIGINT) AS usage, sum(bytes) FILTER (a < closed_at) > quota AS seen
+  FROM joined JOIN closed USING (h)
+  WHERE a < (h + 1) * 3600000000 + 600000000
+  GROUP BY h, id, email, quota, closed_at
+), alerts AS (SELECT *, CASE WHEN seen THEN closed_at END AS alerted FROM sums WHERE usage > quota)
+SELECT to_timestamp(h * 3600) AS "timestamp", id, email, quota, usage,
+       make_timestamptz(alerted) AS alerted_at, (batch_at - alerted) / 60000000.0 AS lead_minutes
+FROM alerts"""
