@@ -55,7 +55,7 @@ def with_calendar(events: DataFrame, max_ahead: str | None = None) -> DataFrame:
     if max_ahead:
         filed = F.when(ts <= F.current_timestamp() + F.expr(f"INTERVAL {max_ahead}"), ts)
     return events.select(
-        *EVENT_COLUMNS,
+        "*",
         F.year(filed).alias("year"),
         F.month(filed).alias("month"),
         F.dayofmonth(filed).alias("day"),
@@ -64,8 +64,8 @@ def with_calendar(events: DataFrame, max_ahead: str | None = None) -> DataFrame:
 
 
 def decoded_stream(records: DataFrame) -> DataFrame:
-    """Decode a stream of topic records into device events."""
-    return decode_records(records)
+    """Decode a stream of topic records into device events, with their place in the topic."""
+    return decode_records(records, keep=["partition", "offset"])
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -89,9 +89,10 @@ def spread_by_hour(events: DataFrame, writers: int) -> DataFrame:
     """Hash-partition calendar-tagged rows by hour and one of ``writers`` salts.
 
     Bounds the files written per hour to ``writers`` at the price of a
-    shuffle of the event stream.
+    shuffle of the event stream.  The salt takes in all columns, the place in the topic
+    included, so records that decoded to nothing spread as well.
     """
-    salt = F.pmod(F.xxhash64(*EVENT_COLUMNS), F.lit(writers))
+    salt = F.pmod(F.xxhash64(*events.columns), F.lit(writers))
     return events.repartition(*[F.col(c) for c in CALENDAR_COLUMNS], salt)
 
 
@@ -122,7 +123,8 @@ def start_archive(
     if writers:
         tagged = spread_by_hour(tagged, writers)
     writer = (
-        tagged.writeStream.format("parquet")
+        tagged.select(*EVENT_COLUMNS, *CALENDAR_COLUMNS)
+        .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*CALENDAR_COLUMNS)
         .option("path", archive_path)
