@@ -26,8 +26,11 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Where splitting at every space would differ from PIECES: a space before white space or the end.
 SPACED_RUN = re.compile(f" (?:[{SPACE}]|\\Z)")
-# Distinct pieces remembered by one Python worker before it starts afresh.
-REMEMBERED = 1_200_000
+# Characters in all pieces that one Python worker remembers before it forgets the rare ones.
+# Counting characters, not pieces, also bounds the memory for texts without spaces.
+REMEMBERED = 4_000_000
+# Uses since the last time that make a piece worth keeping.
+FREQUENT = 6
 
 
 class _Index(dict):
@@ -38,6 +41,11 @@ class _Index(dict):
         return number
 
 
+def _size(piece: str | tuple[str]) -> int:
+    """Characters of a piece; a tuple is one that no space precedes."""
+    return len(piece[0]) if isinstance(piece, tuple) else len(piece) + 1
+
+
 class PieceEncoder:
     """Encodes texts with ``encode_pieces``, which maps pieces to lists of ids."""
 
@@ -47,16 +55,28 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self.index = _Index()
-        self.known = 0
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
+        self.known = self.characters = 0
+        self.starts = self.lengths = self.uses = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _forget_rare(self) -> None:
+        """Keep only the pieces in frequent use, or none if these alone are too many."""
+        kept = np.flatnonzero(self.uses >= FREQUENT)
+        pieces = list(self.index)
+        pieces = [pieces[i] for i in kept]
+        starts, lengths, ids = self.starts[kept], self.lengths[kept], self.ids
+        self._forget()
+        characters = sum(map(_size, pieces))
+        if characters <= REMEMBERED // 2:
+            self.index.update(zip(pieces, range(len(pieces))))
+            self.known, self.characters = len(pieces), characters
+            self.ids = ids[ragged(starts, lengths)]
+            self.starts, self.lengths, self.uses = np.cumsum(lengths) - lengths, lengths, np.zeros(len(pieces), np.int64)
+
     def _learn(self) -> None:
         new = list(islice(self.index, self.known, None))
         if not new:
             return
-        # A tuple is a piece that no space precedes.
         found = self.encode_pieces([p[0] if isinstance(p, tuple) else " " + p for p in new])
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter((i for one in found for i in one), np.uint32, int(lengths.sum()))
@@ -65,14 +85,16 @@ class PieceEncoder:
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, ids])
         self.known = len(self.index)
+        self.characters += sum(map(_size, new))
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
 
     def encode(self, texts: list[str | None], end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the offsets at which each text's ids start (one more than texts).
 
         A null text has no ids of its own.  ``end_id`` is appended to every text.
         """
-        if len(self.index) > REMEMBERED:
-            self._forget()
+        if self.characters > REMEMBERED:
+            self._forget_rare()
         numbers, counts = [], np.zeros(len(texts), np.int64)
         look_up = self.index.__getitem__
         for row, text in enumerate(texts):
@@ -90,6 +112,7 @@ class PieceEncoder:
             counts[row] = len(pieces)
         self._learn()
         flat = np.concatenate(numbers) if numbers else np.zeros(0, np.int64)
+        self.uses += np.bincount(flat, minlength=self.known)
         lengths = self.lengths[flat]
         ids = self.ids[ragged(self.starts[flat], lengths)]
         upto = np.concatenate([[0], np.cumsum(lengths)])
@@ -111,18 +134,33 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
 
 @lru_cache(maxsize=2)
 def json_encoder(definition: str) -> PieceEncoder:
-    """The encoder of a tokenizer definition, kept for the life of a Python worker.
+    """The encoder of a byte-level tokenizer definition, kept for the life of a Python worker.
 
-    Special tokens inside texts are ordinary text.
+    Special tokens inside texts are ordinary text.  Pieces that a space leads are
+    encoded many at a time, as one text: it splits before each of them, and the tokens' bytes tell which are whose.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))  # each character stands for a byte
+
+    def ids_of(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(pieces: list[str]) -> list[list[int]]:
-        found = []
-        for start in range(0, len(pieces), 5_000):  # the library's own result objects are large
-            batch = tokenizer.encode_batch_fast(pieces[start : start + 5_000], add_special_tokens=False)
-            found += [e.ids for e in batch]
+        found: list[list[int]] = [[]] * len(pieces)
+        joined = [i for i, piece in enumerate(pieces) if piece[0] == " " and not piece.isspace()]
+        for start in range(0, len(joined), 100):
+            places = joined[start : start + 100]
+            texts = [pieces[i] for i in places]
+            ids = ids_of("".join(texts))
+            ends = np.cumsum([len(text.encode()) for text in texts])
+            bounds = np.searchsorted(np.cumsum(sizes[ids]), ends, side="right").tolist()
+            for i, begin, end in zip(places, [0, *bounds], bounds):
+                found[i] = ids[begin:end]
+        for i in set(range(len(pieces))).difference(joined):
+            found[i] = ids_of(pieces[i])
         return found
 
     return PieceEncoder(encode)
