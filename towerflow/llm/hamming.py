@@ -4,24 +4,32 @@ A code is cut into segments, each indexed by its value.  Codes that differ in
 few bits agree, or nearly so, in some segment.  A search therefore looks up each segment's
 value, then all values one bit away, then two, and stops when no code still
 unseen can be nearer than the last of the results that it has.
+
+Codes are dealt into blocks, each with its own index.  A query is answered by one
+block first.  What it finds there bounds the search in all others, which return only what is nearer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from towerflow.llm.batches import ragged
 from towerflow.session import new_work_dir
 
 BITS, SEGMENTS = 64, 4
 SEGMENT_BITS = BITS // SEGMENTS
 NEIGHBOURS = 10
 QUERY_STEP = 50
+# More codes make more blocks and larger ones, up to the greatest size.  Queries are searched so many at a time.
+BLOCKS_PER_ROOT, GREATEST_BLOCK, QUERY_BLOCK = 1 / 64, 4_000_000, 10_000
 
 
 def binary_codes(embeddings: DataFrame) -> DataFrame:
@@ -47,10 +55,55 @@ def binary_codes(embeddings: DataFrame) -> DataFrame:
     return rows.where(F.coalesce(sound, F.lit(False))).mapInArrow(run, "vec_id long, code long")
 
 
-def _segments(code: str):
-    """The code's segments with their numbers, as an array."""
-    values = [F.shiftrightunsigned(code, n * SEGMENT_BITS).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1)) for n in range(SEGMENTS)]
-    return F.array(*(F.struct(F.lit(n).alias("segment"), value.cast("int").alias("value")) for n, value in enumerate(values)))
+@lru_cache(maxsize=None)
+def _flips(radius: int) -> np.ndarray:
+    """All segment values with ``radius`` bits set."""
+    return np.array([sum(1 << bit for bit in bits) for bits in combinations(range(SEGMENT_BITS), radius)], np.int64)
+
+
+class CodeIndex:
+    """Codes of one block by the value of each segment."""
+
+    def __init__(self, codes: np.ndarray, ids: np.ndarray):
+        self.codes, self.ids = codes, ids
+        self.seen = np.zeros(len(codes), bool)
+        self.order, self.starts = [], []
+        for segment in range(SEGMENTS):
+            values = self._value(codes, segment)
+            self.order.append(np.argsort(values, kind="stable"))
+            self.starts.append(np.concatenate([[0], np.cumsum(np.bincount(values, minlength=1 << SEGMENT_BITS))]))
+
+    @staticmethod
+    def _value(codes: np.ndarray, segment: int) -> np.ndarray:
+        return codes >> (segment * SEGMENT_BITS) & ((1 << SEGMENT_BITS) - 1)
+
+    def nearest(self, code: np.int64, wanted: int, bound: int) -> tuple[np.ndarray, np.ndarray]:
+        """Distances and ids of the ``wanted`` nearest codes, none farther than ``bound``; ties go to the smallest ids."""
+        found, distances = [np.zeros(0, np.int64)], np.zeros(0, np.int64)
+        for step in range((SEGMENT_BITS + 1) * SEGMENTS):
+            radius, segment = divmod(step, SEGMENTS)
+            # A code not met yet differs by more than the radius in the segments done, and by the radius or more in the rest.
+            if bound < step or len(self.codes) == sum(map(len, found)):
+                break
+            if len(_flips(radius)) < len(self.codes):
+                values = self._value(code, segment) ^ _flips(radius)
+                begins = self.starts[segment][values]
+                met = self.order[segment][ragged(begins, self.starts[segment][values + 1] - begins)]
+            else:
+                met = np.arange(len(self.codes))
+            met = met[~self.seen[met]]
+            if len(met):
+                self.seen[met] = True
+                found.append(met)
+                distances = np.concatenate([distances, np.bitwise_count((self.codes[met] ^ code).view(np.uint64))])
+                if len(distances) >= wanted:
+                    bound = min(bound, int(np.partition(distances, wanted - 1)[wanted - 1]))
+        met = np.concatenate(found)
+        self.seen[met] = False
+        near = distances <= bound
+        distances, ids = distances[near], self.ids[met[near]]
+        best = np.lexsort((ids, distances))[:wanted]
+        return distances[best], ids[best]
 
 
 def nearest_codes(codes: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -60,48 +113,50 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, neighbours: int = NEIGHB
     id.  Distances are exact, and ties go to the smallest id.  Fewer
     rows come back only if there are fewer other codes.
 
-    Rows with equal codes are looked up once.  Of each code only the
+    Queries with equal codes are searched once.  Of each code only the
     ``neighbours + 1`` smallest ids are kept, as no other can be among the results.
     """
     spark, folder = codes.sparkSession, new_work_dir(codes.sparkSession, "nearest-codes")
     wanted = neighbours + 1  # the query's own row takes one place
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     by_id = Window.partitionBy("code").orderBy("vec_id")
-    kept = codes.where("vec_id is not null and code is not null").distinct().withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= wanted)
-    kept.groupBy("code").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).write.parquet(f"{folder}/codes")
-    stored = spark.read.parquet(f"{folder}/codes")
-    index = stored.select("code", "ids", F.inline(_segments("code")))
-    queries.select("vec_id", "code").where("vec_id is not null and code is not null").distinct().write.parquet(f"{folder}/queries")
-    asked = spark.read.parquet(f"{folder}/queries")
-    open_codes = asked.select(F.col("code").alias("query")).distinct()
-    total = stored.agg(F.sum(F.size("ids"))).first()[0] or 0
-
-    best = None
-    nearest = Window.partitionBy("query").orderBy("distance", "vec_id")
-    for radius in range(SEGMENT_BITS + 1):
-        flips = [sum(1 << bit for bit in bits) for bits in combinations(range(SEGMENT_BITS), radius)]
-        probes = open_codes.select("query", F.inline(_segments("query"))).select(
-            "query", "segment", F.explode(F.transform(F.lit(flips), lambda flip: F.col("value").bitwiseXOR(flip))).alias("value")
-        )
-        differing = F.col("query").bitwiseXOR(F.col("code"))
-        apart = [F.bit_count(part["value"]) for part in (F.get(_segments("differing"), F.lit(n)) for n in range(SEGMENTS))]
-        # A code is met once per radius and segment; it counts in the first segment that is as near as any.
-        first = F.array_position(F.array(*apart), F.array_min(F.array(*apart))) - 1
-        met = (
-            index.join(probes.hint("merge"), ["segment", "value"])  # far more probes than their estimated size tells
-            .withColumn("differing", differing)
-            .where((F.array_min(F.array(*apart)) == radius) & (first == F.col("segment")))
-            .select("query", F.bit_count("differing").alias("distance"), F.explode("ids").alias("vec_id"))
-        )
-        found = met if best is None else met.union(best.select(met.columns))
-        found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= wanted).write.parquet(f"{folder}/best-{radius}")
-        best = spark.read.parquet(f"{folder}/best-{radius}")
-        # A code not met yet differs by more than the radius in every segment.
-        covered = SEGMENTS * (radius + 1) - 1
-        done = best.where((F.col("place") == min(wanted, total)) & (F.col("distance") <= covered)).select("query")
-        open_codes = asked.select(F.col("code").alias("query")).distinct().join(done, "query", "left_anti")
-        if open_codes.isEmpty():
-            break
-    ranked = Window.partitionBy("query_id").orderBy("distance", "vec_id")
+    distinct = codes.select("vec_id", "code").where("vec_id is not null and code is not null").distinct()
+    kept = stored(distinct.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= wanted).drop("place"), "codes")
+    asked = stored(queries.select("vec_id", "code").where("vec_id is not null and code is not null").distinct(), "queries")
+    searched = stored(asked.select(F.col("code").alias("query")).distinct(), "distinct-queries")
+    total = kept.count()
+    blocks = max(1, ceil(sqrt(total) * BLOCKS_PER_ROOT), ceil(total / GREATEST_BLOCK))
+    parts = max(1, ceil(searched.count() / QUERY_BLOCK))
+    own_block, part = F.pmod(F.xxhash64("query"), F.lit(blocks)), F.pmod(F.hash("query"), F.lit(parts))
+    # Every block of codes meets every part of the queries.
+    indexed = kept.select("code", "vec_id", F.pmod(F.xxhash64("code"), F.lit(blocks)).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+
+    def search(found: pa.Table, wished: pa.Table) -> pa.Table:
+        index = CodeIndex(found["code"].to_numpy(), found["vec_id"].to_numpy())
+        numbers = wished["query"].to_numpy()
+        results = [index.nearest(query, wanted, bound) for query, bound in zip(numbers, wished["bound"].to_pylist())]
+        sizes = [len(ids) for _, ids in results]
+        none = [np.zeros(0, np.int64)]
+        return pa.table({
+            "query": np.repeat(numbers, sizes),
+            "distance": np.concatenate(none + [d for d, _ in results]).astype(np.int32),
+            "vec_id": np.concatenate(none + [ids for _, ids in results]),
+        })
+
+    def in_blocks(wished: DataFrame) -> DataFrame:
+        """Results of ``query, bound, block, part`` rows, each from its block alone."""
+        return indexed.groupBy("block", "part").cogroup(wished.groupBy("block", "part")).applyInArrow(search, "query long, distance int, vec_id long")
+
+    first = stored(in_blocks(searched.select("query", F.lit(BITS).alias("bound"), own_block.alias("block"), part.alias("part"))), "first")
+    last = F.when(F.count("*") == wanted, F.max("distance")).otherwise(BITS)
+    bounds = searched.join(first.groupBy("query").agg(last.alias("bound")), "query", "left").withColumn("bound", F.coalesce("bound", F.lit(BITS)))
+    others = bounds.select("query", "bound", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), part.alias("part")).where(F.col("block") != own_block)
+    nearest, ranked = Window.partitionBy("query").orderBy("distance", "vec_id"), Window.partitionBy("query_id").orderBy("distance", "vec_id")
+    best = first.union(in_blocks(others)).withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= wanted)
     return (
         asked.select(F.col("vec_id").alias("query_id"), F.col("code").alias("query"))
         .join(best, "query")
