@@ -2,6 +2,8 @@
 
 import os
 import random
+import re
+import time
 import zlib
 
 import numpy as np
@@ -112,6 +114,45 @@ def test_personal_data_by_rule_and_by_pattern(spark, documents):
     assert not learnt.spans and [tuple(s) for s in learnt.learnt] == [(3, 17, 28)]
 
 
+def test_a_pattern_does_not_confirm_itself(spark):
+    """Numbers after the same words as phone numbers, but nowhere else, are no phone numbers for sure."""
+    rows = [(i, f"call us +49 30 12345{i:02}") for i in range(12)] + [(50 + i, f"call us 80012{i:02}") for i in range(10)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(not r.learnt and len(r.spans) == (r.doc_id < 50) for r in found)
+
+
+def test_base_rules_match_plain_version():
+    draw = random.Random(2)
+    parts = ["ann.b@ex-a.co.uk", "a@b", "@", ".", " ", "10.0.0.1", "256.1.1.1", "1.2.3.4.5", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999", "+", "12", "x", "é", "-", "("]
+    luhn = lambda digits: sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+    digits = lambda found: re.sub("[^0-9]", "", found)
+    rules = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda found: all(int(n) <= 255 for n in found.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda found: 16 <= len(digits(found)) <= 19 and luhn(digits(found))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
+    ]
+    for _ in range(3_000):
+        text = "".join(draw.choices(parts, k=draw.randrange(12)))
+        plain = [(kind, *m.span()) for kind, (rule, sound) in enumerate(rules) for m in re.finditer(rule, text) if sound(m[0])]
+        assert personal_data.rule_spans(text) == plain, text
+
+
+def test_long_lists_of_numbers_take_linear_time():
+    started = time.process_time()
+    for text in ("".join(f"{i}- " for i in range(150_000)), "1- " * 300_000, "10.0.0.1 " * 100_000, "(1 " * 300_000):
+        assert len(list(personal_data.possible_finds(text))) <= 300_000
+    assert time.process_time() - started < 4
+
+
+def test_columns_named_like_intermediate_results_stay(documents):
+    named = documents.withColumns({name: F.lit(5.0) for name in ("score", "lang_pred", "text_hash", "found_spans", "row", "spans")})
+    for stage in (language.keep_known_language, personal_data.redact, jaccard.keep_one_of_each_group):
+        found = stage(named)
+        assert found.columns == named.columns
+        assert all(r[name] == 5.0 for r in found.collect() for name in named.columns[4:])
+
+
 def test_language_needs_letters(spark, documents):
     german = spark.createDataFrame([(50, "die Katze und der Hund schlafen in dem alten Haus", "de", 0)], documents.schema)
     found = {r.doc_id: r for r in language.identify(documents, language.train_profiles(documents.union(german))).collect()}

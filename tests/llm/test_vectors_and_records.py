@@ -61,14 +61,22 @@ def test_chat_layouts_and_control_strings_survive(spark):
         json.dumps({"response": turns[1][1], "prompt": "Hi"}),
         json.dumps({"instruction": "Hi", "output": turns[1][1]}),
     ]
-    rows = [*enumerate(records), (8, None), (9, "{no json"), (10, '{"other": 1}')]
+    rows = [*enumerate(records), (8, None), (9, "{no json"), (10, '{"other": 1}'), (11, '{"messages": []}')]
     formatted = chat.format_turns(chat.canonical_turns(spark.createDataFrame(rows, "conv_id long, record string")))
     read = {r.conv_id: r for r in formatted.select("*", chat.read_turns(formatted.text).alias("turns")).collect()}
     assert all([tuple(t) for t in read[i].turns] == turns for i in range(4))
     assert all(read[i].text is None for i in (8, 9, 10))
+    assert read[11].turns == [] and read[11].text == ""
     assert all(r.loss_chars == len(turns[1][1]) for r in chat.digests(formatted).where("conv_id < 4").collect())
 
 
+def test_very_long_turns_are_kept(spark):
+    made = spark.range(2).selectExpr("id as conv_id", "repeat(string(id), 40000000) as text")
+    whole = made.selectExpr("conv_id", """if(conv_id = 0, concat('{"prompt": "a", "response": "', text, '"}'), concat('{"messages": [{"role": "user", "content": "', text, '"}]}')) as record""")
+    turns = chat.canonical_turns(whole).selectExpr("conv_id", "transform(turns, t -> (t.role, length(t.text))) as turns")
+    assert {r.conv_id: [tuple(t) for t in r.turns] for r in turns.collect()} == {0: [("user", 1), ("assistant", 40_000_000)], 1: [("user", 40_000_000)]}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def row(name, url, hour, kind, tag, body=None):
         return name, url, datetime(2026, 1, 1, hour) if hour is not None else None, kind, f"HTTP/1.1 200\r\nETag: {tag}\r\nContent-Length: {len(body or '')}\r\nAge: {hour}\r\n", body
@@ -77,10 +85,14 @@ def test_revisits_take_the_latest_earlier_response(spark):
         row("a", "http://www.Example.com/x/", 1, "response", '"1"', "old"), row("b", "https://example.com/x#top", 3, "response", 'W/"2"', "new"),
         row("r1", "http://example.com/x", 2, "revisit", '"1"'), row("r2", "http://example.com/x", 5, "revisit", '"2"'),
         row("r3", "http://example.com/x", 5, "revisit", '"3"'), row("r4", "http://example.com/x", 1, "revisit", '"1"'), row("r5", None, None, "revisit", '"1"'),
+        ("r6", "http://example.com/x", datetime(2026, 1, 1, 6), "revisit", None, None),
     ]
-    table = spark.createDataFrame(rows, "record_id string, url string, captured_at timestamp, type string, http_headers string, payload string")
-    found = {r.record_id: r for r in revisits.resolve_revisits(table).collect()}
+    table = spark.createDataFrame(rows * 2, "record_id string, url string, captured_at timestamp, type string, http_headers string, payload string")
+    resolved = revisits.resolve_revisits(table).collect()
+    found = {r.record_id: r for r in resolved}
+    assert len(resolved) == len(found)
     assert {k: (r.status, r.payload) for k, r in found.items()} == {
-        "r1": ("resolved", "old"), "r2": ("resolved", "new"), "r3": ("changed", None), "r4": ("missing", None), "r5": ("missing", None),
+        "r1": ("resolved", "old"), "r2": ("resolved", "new"), "r3": ("changed", None), "r4": ("missing", None), "r5": ("missing", None), "r6": ("resolved", "new"),
     }
+    assert found["r6"].headers["etag"] == 'W/"2"'
     assert found["r2"].headers == {"etag": '"2"', "content-length": "3", "age": "5"}

@@ -22,6 +22,8 @@ CONTROL = r"([<\[])(\\*)(/?s>|/?INST\]|/?SYS\]|\|im_start\|>|\|im_end\|>|\|endof
 ESCAPED = r"([<\[])\\(\\*)(/?s>|/?INST\]|/?SYS\]|\|im_start\|>|\|im_end\|>|\|endoftext\|>)"
 TURNS = "array<struct<role:string,text:string>>"
 LEARNT_ROLE = "assistant"
+# Lets the JSON parser read texts of any length.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 
 @dataclass(frozen=True)
@@ -48,14 +50,26 @@ class Layout:
         if self.fields:
             texts = [F.try_variant_get(record, f"$.{name}", "string") for name, _ in self.fields]
             return F.array(*(F.struct(F.lit(role).alias("role"), text.alias("text")) for (_, role), text in zip(self.fields, texts)))
-        found = F.try_variant_get(record, f"$.{self.messages}", f"array<struct<`{self.role}`:string,`{self.text}`:string>>")
+        return self._canonical(F.try_variant_get(record, f"$.{self.messages}", f"array<struct<`{self.role}`:string,`{self.text}`:string>>"))
 
-        def canonical(role: Column) -> Column:
+    def _canonical(self, messages: Column) -> Column:
+        def named(role: Column) -> Column:
             for own, name in self.roles.items():
                 role = F.when(role == own, F.lit(name)).otherwise(role)
             return role
 
-        return F.transform(found, lambda m: F.struct(canonical(m[self.role]).alias("role"), m[self.text].alias("text")))
+        return F.transform(messages, lambda m: F.struct(named(m[self.role]).alias("role"), m[self.text].alias("text")))
+
+    def turns_of_text(self, record: Column) -> Column:
+        """Canonical turns of a record in JSON, however large or empty; null if it has other fields than this layout."""
+        names = sorted(name for name, _ in self.fields) or [self.messages]
+        same = F.array_sort(F.json_object_keys(record)) == F.array(*map(F.lit, names))
+        if self.fields:
+            found = F.from_json(record, ", ".join(f"`{name}` string" for name in names), ANY_LENGTH)
+            return F.when(same, F.array(*(F.struct(F.lit(role).alias("role"), found[name].alias("text")) for name, role in self.fields)))
+        messages = F.from_json(record, f"`{self.messages}` array<map<string,string>>", ANY_LENGTH)[self.messages]
+        inner = F.array(*map(F.lit, sorted((self.role, self.text))))
+        return F.when(same & F.forall(messages, lambda m: F.array_sort(F.map_keys(m)) == inner), self._canonical(messages))
 
 
 LAYOUTS = (
@@ -76,15 +90,21 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
     """``conv_id, layout, turns`` of records ``conv_id, record`` (JSON text).
 
     Null roles and texts become empty.  A record that is null, not JSON or of an
-    unknown layout has a null layout and null turns.
+    unknown layout has a null layout and null turns.  Records that have no fingerprint, as they are too
+    large to be parsed as a whole or their list of messages is empty, are known by their field names.
     """
-    parsed = records.select("conv_id", F.try_parse_json(F.col("record").cast("string")).alias("parsed"))
+    text = F.col("record").cast("string")
+    parsed = records.select("conv_id", text.alias("record"), F.try_parse_json(text).alias("parsed"))
     known = parsed.withColumn("seen", fingerprint(F.col("parsed")))
     name, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
     for layout in layouts:
         same = F.col("seen") == F.sha2(F.lit(layout.paths), 256)
         name = F.when(same, F.lit(layout.name)).otherwise(name)
         turns = F.when(same, layout.turns(F.col("parsed"))).otherwise(turns)
+    for layout in layouts:
+        named = layout.turns_of_text(F.col("record"))
+        name = F.coalesce(name, F.when(named.isNotNull(), F.lit(layout.name)))
+        turns = F.coalesce(turns, named)
     filled = F.transform(
         turns, lambda t: F.struct(F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text"))
     )

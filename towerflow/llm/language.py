@@ -139,10 +139,12 @@ def identify(documents: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
 def keep_known_language(documents: DataFrame) -> DataFrame:
     """Learn the languages of ``documents`` from its labels and drop the texts without any language.
 
-    ``lang`` keeps its label and is filled with the prediction where it is null.
+    ``lang`` keeps its label and is filled with the prediction where it is null.  All other columns stay as they are.
     """
-    found = identify(documents, train_profiles(documents)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(documents.columns)
+    whole = documents.select(F.struct("*").alias("row"), F.col("text").cast("string"))
+    found = identify(whole, train_profiles(documents)).where(F.col("lang_pred") != UNKNOWN)
+    kept = [F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in documents.columns]
+    return found.select(kept)
 
 
 def predicted_languages(spark: SparkSession, root: str) -> DataFrame:

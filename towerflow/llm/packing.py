@@ -98,8 +98,9 @@ def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Each task packs a hashed share of the pieces; all lengths occur in every
     share, so only the last few sequences of a task stay partly empty.  A
-    sequence never spans two partitions of the result.
+    sequence never spans two partitions of the result.  Columns of the two names are replaced.
     """
+    pieces = pieces.drop("sequence_id", "offset")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shelf = Shelf(capacity, TaskContext.get().partitionId() << 40)

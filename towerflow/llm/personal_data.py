@@ -12,6 +12,7 @@ precede is personal data too.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,7 +30,7 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # What may be personal data although no rule says so.
-NUMBER_GROUP = re.compile(r"(?<![\w.-])\(?[0-9][0-9().-]*(?: [0-9().-]+)*[0-9](?![\w-])")
+NUMBER_GROUP = re.compile(r"(?<![\w.-])\(?[0-9](?:[0-9().-]| (?=[0-9().-]))*+")
 ADDRESS = re.compile(r"(?<![^\s(<\"'])[\w.%+-]{1,64}@[\w.-]{1,64}")
 WORDS_BEFORE = re.compile(r"(?:(\w+)\W{1,3})?(\w+)\W{0,3}\Z")
 
@@ -81,6 +82,17 @@ def possible_kind(value: str) -> int | None:
     return 2 if 13 <= digits <= 19 else 3 if 7 <= digits <= 12 else None
 
 
+def possible_finds(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of number groups and addresses that may be personal data."""
+    for match in NUMBER_GROUP.finditer(text):
+        end = match.start() + len(match[0].rstrip("().- "))
+        after = text[end : end + 1]
+        if after != "-" and after != "_" and not after.isalnum():
+            yield match.start(), end
+    if "@" in text:
+        yield from (match.span() for match in ADDRESS.finditer(text))
+
+
 def pattern_before(text: str, start: int) -> str | None:
     """The one or two words before a place, in lower case, digits left out of account."""
     words = WORDS_BEFORE.search(text, max(0, start - 60), start)
@@ -102,12 +114,17 @@ def scan(documents: DataFrame) -> DataFrame:
     def find(text: str) -> tuple[list[tuple], list[tuple]]:
         spans = rule_spans(text)
         finds = [(*span, pattern_before(text, span[1]), text[span[1] : span[2]], True) for span in spans]
-        taken = sorted((start, end) for _, start, end in spans)
-        for match in (*NUMBER_GROUP.finditer(text), *(ADDRESS.finditer(text) if "@" in text else ())):
-            start, end = match.span()
-            kind = possible_kind(match[0])
-            if kind is not None and not any(a < end and start < b for a, b in taken):
-                finds.append((kind, start, end, pattern_before(text, start), match[0], False))
+        taken: list[list[int]] = []  # what the rules cover, in order and without overlaps
+        for start, end in sorted((start, end) for _, start, end in spans):
+            if taken and start < taken[-1][1]:
+                taken[-1][1] = max(taken[-1][1], end)
+            else:
+                taken.append([start, end])
+        for start, end in possible_finds(text):
+            value = text[start:end]
+            before = bisect_left(taken, [end]) - 1
+            if (before < 0 or taken[before][1] <= start) and (kind := possible_kind(value)) is not None:
+                finds.append((kind, start, end, pattern_before(text, start), value, False))
         return spans, [f for f in finds if f[3]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,25 +153,29 @@ def score_patterns(finds: DataFrame, rounds: int = ROUNDS, support: int = SUPPOR
 
     ``finds`` has ``kind, pattern, value, seed``.  Pattern and instance scores
     are derived from each other for a fixed number of rounds, as aggregates over
-    the distinct edges between them.
+    the distinct edges between them.  An instance that is no seed counts for a pattern as much
+    as the best pattern with another last word says, so that no pattern confirms itself.
     """
-    edges = finds.groupBy("pattern", "kind", "value").agg(F.max("seed").alias("seed"))
+    last_word = F.substring_index("pattern", " ", -1).alias("word")
+    edges = finds.groupBy("pattern", last_word, "kind", "value").agg(F.max("seed").alias("seed"))
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("instances"))
-    instances = edges.where("seed").select("value", F.lit(1.0).alias("score")).distinct()
-    patterns = None
+    score = F.when(F.col("seed"), 1.0).otherwise(0.0)
+    patterns, known = None, edges.withColumn("score", score)
     for turn in range(rounds):
-        known = edges.join(instances, "value", "left")
         patterns = (
             known.groupBy("pattern", "kind")
-            .agg(F.sum(F.coalesce("score", F.lit(0.0))).alias("known"), F.count_if("seed").alias("seeds"))
+            .agg(F.sum("score").alias("known"), F.count_if("seed").alias("seeds"))
             .where(F.col("seeds") >= support)
             .join(sizes, "pattern")
             .select("pattern", "kind", (F.col("known") / F.col("instances")).alias("confidence"))
         )
         if turn < rounds - 1:
-            scored = edges.join(patterns, ["pattern", "kind"]).groupBy("value").agg(F.max("confidence").alias("score"))
-            seeds = edges.where("seed").select("value", F.lit(1.0).alias("score"))
-            instances = seeds.union(scored).groupBy("value").agg(F.max("score").alias("score"))
+            said = edges.join(patterns, ["pattern", "kind"]).groupBy("value", "word").agg(F.max("confidence").alias("confidence"))
+            first = said.groupBy("value").agg(F.max(F.struct("confidence", "word")).alias("first"))
+            others = said.join(first, "value").where(F.col("word") != F.col("first.word"))
+            second = others.groupBy("value").agg(F.max("confidence").alias("second"))
+            other = F.when(F.col("word") == F.col("first.word"), F.col("second")).otherwise(F.col("first.confidence"))
+            known = edges.join(first, "value", "left").join(second, "value", "left").withColumn("score", F.greatest(score, F.coalesce(other, F.lit(0.0))))
     return patterns
 
 
@@ -207,8 +228,9 @@ def redact(documents: DataFrame) -> DataFrame:
         .where(F.size("found_spans") > 0)
         .dropDuplicates(["text_hash"])  # copies have the same spans
     )
-    joined = documents.withColumn("text_hash", F.xxhash64(text)).join(found, "text_hash", "left")
-    return joined.withColumn("text", replace(text, F.col("found_spans"))).select(documents.columns)
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64(text).alias("text_hash")).join(found, "text_hash", "left")
+    clean = replace(F.col("row.text").cast("string"), F.col("found_spans"))
+    return rows.select([clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns])
 
 
 def _written(spans: Column) -> Column:

@@ -77,8 +77,9 @@ def latest_response(records: DataFrame) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Every revisit in ``records`` with the body and headers it stands for.
 
-    ``records`` has ``record_id`` (unique), ``url``, ``captured_at``, ``type`` (``response``
-    or ``revisit``), ``http_headers`` (the block as stored) and ``payload``.
+    ``records`` has ``record_id``, ``url``, ``captured_at``, ``type`` (``response``
+    or ``revisit``), ``http_headers`` (the block as stored) and ``payload``.  Of records stored
+    several times, one counts.  A record without headers has none that differ.
 
     Returns ``record_id, url, captured_at, status, response_id, headers, payload``.
     ``status`` is ``resolved``, ``changed`` if both records have an entity tag (or, failing
@@ -86,8 +87,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     exists or the revisit has no URL or time; ``response_id``, ``headers`` and ``payload`` are null unless resolved.
     """
     fields = records.select(
-        "record_id", "url", "captured_at", (F.col("type") == "response").alias("full"), header_fields(F.col("http_headers")).alias("fields")
-    ).where("type in ('response', 'revisit')")
+        "record_id", "url", "captured_at", (F.col("type") == "response").alias("full"), header_fields(F.coalesce("http_headers", F.lit(""))).alias("fields")
+    ).where("type in ('response', 'revisit')").dropDuplicates(["record_id"])
     slim = fields.select(
         "record_id", canonical_url(F.col("url")).alias("page"), "captured_at", "full",
         F.regexp_replace(F.col("fields")["etag"], "^W/", "").alias("etag"), F.col("fields")["last-modified"].alias("last_modified"),
@@ -99,8 +100,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     status = F.when(F.col("response").isNull(), "missing").when(differs, "changed").otherwise("resolved")
     judged = revisits.withColumn("status", status).withColumn("response_id", F.when(status == "resolved", F.col("response.record_id")))
     stored = records.where("type = 'response'").select(
-        F.col("record_id").alias("response_id"), header_fields(F.col("http_headers")).alias("stored"), "payload"
-    )
+        F.col("record_id").alias("response_id"), header_fields(F.coalesce("http_headers", F.lit(""))).alias("stored"), "payload"
+    ).dropDuplicates(["response_id"])
     return judged.join(stored, "response_id", "left").select(
         "record_id", "url", "captured_at", "status", "response_id", merged_headers(F.col("stored"), F.col("fields")).alias("headers"), "payload"
     )
