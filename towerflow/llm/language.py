@@ -141,10 +141,10 @@ def keep_known_language(documents: DataFrame) -> DataFrame:
 
     ``lang`` keeps its label and is filled with the prediction where it is null.  All other columns stay as they are.
     """
-    whole = documents.select(F.struct("*").alias("row"), F.col("text").cast("string"))
-    found = identify(whole, train_profiles(documents)).where(F.col("lang_pred") != UNKNOWN)
-    kept = [F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in documents.columns]
-    return found.select(kept)
+    # Under neutral names, no column can clash with the classifier's.
+    names = {c: "text" if c == "text" else f"column_{i}" for i, c in enumerate(documents.columns)}
+    found = identify(documents.toDF(*names.values()), train_profiles(documents)).where(F.col("lang_pred") != UNKNOWN)
+    return found.select(*(F.coalesce(own, "lang_pred").alias(c) if c == "lang" else F.col(own).alias(c) for c, own in names.items()))
 
 
 def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
