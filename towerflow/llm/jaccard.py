@@ -32,7 +32,7 @@ WIDTH, PERCENT = 5, 80
 # better; the result doesn't depend on them.
 CELLS = 1 << 20
 # Shingles counted together before what is repeated among them is passed on.
-WINDOW = 2_000_000
+WINDOW = 500_000
 # Bits of the filter that lets tasks skip documents before they read their words.
 FILTER_BITS = 1 << 24
 
