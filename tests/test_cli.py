@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from towerflow.__main__ import main
 from towerflow.plans.batch_jobs import ResultTables
+from towerflow.plans.dimension_jobs import dimension_table
 
 
 def test_batch_hour_and_user_dimension_commands(spark, data_dir, tmp_path):
@@ -22,7 +23,7 @@ def test_batch_hour_and_user_dimension_commands(spark, data_dir, tmp_path):
           "--quarantine-path", str(tmp_path / "rejected")], spark=spark)
     main(["merge-users", "--dimension-path", str(tmp_path / "dim"),
           "--changes-path", f"{root}/user_updates.parquet"], spark=spark)
-    dimension = spark.read.parquet(str(tmp_path / "dim"))
+    dimension = dimension_table(str(tmp_path / "dim")).read(spark)
     assert dimension.count() == dimension.select("id").distinct().count()
 
 

@@ -32,6 +32,7 @@ from towerflow.schemas import (
     USER_BYTES,
 )
 from towerflow.session import new_work_dir
+from towerflow.sinks.jdbc import Database, DatabaseTable
 from towerflow.sinks.tables import HourlyTable, hours_between
 from towerflow.sources.archive import read_archive, scan_hour, scan_hours
 from towerflow.streaming import speed
@@ -58,11 +59,26 @@ class ResultTables:
         return HourlyTable(f"{self.root}/user_quota_limit", QUOTA_SCHEMA)
 
 
+@dataclass
+class DatabaseResultTables:
+    """The same two tables in a relational database, where they must exist."""
+
+    database: Database
+
+    @property
+    def bytes_hourly(self) -> DatabaseTable:
+        return DatabaseTable(self.database, "bytes_hourly", METRIC_SCHEMA)
+
+    @property
+    def user_quota_limit(self) -> DatabaseTable:
+        return DatabaseTable(self.database, "user_quota_limit", QUOTA_SCHEMA)
+
+
 def process_hours(
     spark: SparkSession,
     archived: DataFrame,
     users: DataFrame,
-    tables: ResultTables,
+    tables: ResultTables | DatabaseResultTables,
     hours: list[int] | None,
 ) -> None:
     """Compute both results over ``archived`` rows and replace ``hours`` in both tables.
@@ -91,7 +107,7 @@ def run_hour(
     spark: SparkSession,
     archive_path: str,
     users: DataFrame,
-    tables: ResultTables,
+    tables: ResultTables | DatabaseResultTables,
     hour: datetime,
 ) -> None:
     """The hourly batch job for the UTC hour holding ``hour``."""
@@ -104,7 +120,7 @@ def backfill(
     spark: SparkSession,
     archive_path: str,
     users: DataFrame,
-    tables: ResultTables,
+    tables: ResultTables | DatabaseResultTables,
     start: datetime,
     end: datetime,
     hours_per_run: int | None = None,

@@ -2,11 +2,10 @@
 
 * load: bulk-load raw user rows into a clean dimension (one row per id) and
   a quarantine table of rejected rows with their reason;
-* upsert: merge the operators' change log into the dimension in place.
+* upsert: merge the operators' change log into the dimension.
 
-Both tables are Parquet folders.  The merge reads the table it replaces, so
-the merged rows are checkpointed first (to the shared checkpoint folder) to
-cut the lineage back to the old files.
+The dimension is published in versions: a merge that stops midway leaves the
+last one in force, and running readers keep the version that they started with.
 """
 
 from __future__ import annotations
@@ -16,29 +15,33 @@ from pyspark.sql import DataFrame, SparkSession
 from towerflow.operators.dimension import apply_changes, load_dimension
 from towerflow.operators.history import user_versions
 from towerflow.plans import inputs
-from towerflow.schemas import USER_COLUMNS
-from towerflow.session import checkpoint_root, new_work_dir
+from towerflow.schemas import USER_SCHEMA
+from towerflow.session import new_work_dir
+from towerflow.sinks.versions import SnapshotTable
+
+
+def dimension_table(path: str) -> SnapshotTable:
+    """The user dimension kept at ``path``."""
+    return SnapshotTable(path, USER_SCHEMA)
 
 
 def load_users(spark: SparkSession, raw_users: DataFrame, dimension_path: str, quarantine_path: str) -> DataFrame:
     """Replace the dimension's content with the clean rows; quarantine the rest."""
     clean, rejected = load_dimension(raw_users)
-    clean.write.mode("overwrite").parquet(dimension_path)
     rejected.write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(dimension_path).select(*USER_COLUMNS)
+    dimension_table(dimension_path).replace(clean)
+    return dimension_table(dimension_path).read(spark)
 
 
 def merge_changes(spark: SparkSession, changes: DataFrame, dimension_path: str) -> DataFrame:
-    """Apply ``changes`` to the dimension stored at ``dimension_path``, in place.
+    """Apply ``changes`` to the dimension stored at ``dimension_path``.
 
-    Rerunning with the same changes leaves the table unchanged: only the last
+    Rerunning with the same changes leaves the rows as they are: only the last
     change per id counts, and applying it again sets the same values.
     """
-    checkpoint_root(spark)
-    current = spark.read.parquet(dimension_path).select(*USER_COLUMNS)
-    merged = apply_changes(current, changes).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(dimension_path)
-    return spark.read.parquet(dimension_path).select(*USER_COLUMNS)
+    dimension = dimension_table(dimension_path)
+    dimension.replace(apply_changes(dimension.read(spark), changes))
+    return dimension.read(spark)
 
 
 def user_dimension_load(spark: SparkSession, root: str) -> DataFrame:

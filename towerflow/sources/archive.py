@@ -7,16 +7,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from towerflow.schemas import ARCHIVE_SCHEMA
+from towerflow.sinks.rewrites import ArchiveRewrites
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The whole archive at ``path`` (a partitioned folder or a single file).
 
     A folder written by the streaming archiver is read through its commit log,
-    so files of unfinished micro-batches are never seen.
+    so files of unfinished micro-batches are never seen.  Files that a maintenance
+    run has replaced (see ``towerflow.plans.archive_jobs``) are read from their replacement.
     """
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+    return ArchiveRewrites(path).live(spark)
 
 
 def to_utc(hour: datetime) -> datetime:

@@ -39,7 +39,12 @@ from towerflow.schemas import (
     WATERMARK_DELAY,
 )
 from towerflow.session import use_utc
+from towerflow.sinks.jdbc import DatabaseTable
 from towerflow.sinks.tables import BatchKeyedTable
+from towerflow.sinks.versions import SnapshotTable
+from towerflow.streaming.following import run_with_current_users
+
+MetricsTable = BatchKeyedTable | DatabaseTable
 
 
 def with_calendar(events: DataFrame, max_ahead: str | None = None) -> DataFrame:
@@ -199,7 +204,7 @@ def start_append(
 
 def start_table_sink(
     df: DataFrame,
-    table: BatchKeyedTable,
+    table: MetricsTable,
     checkpoint: str,
     available_now: bool = False,
     interval: str | None = None,
@@ -219,8 +224,8 @@ def start_table_sink(
 def run_speed_layer(
     spark: SparkSession,
     records: DataFrame,
-    users: DataFrame,
-    metrics_path: str,
+    users: DataFrame | SnapshotTable,
+    metrics_path: str | MetricsTable,
     archive_path: str,
     checkpoint_root: str,
     available_now: bool = False,
@@ -229,9 +234,15 @@ def run_speed_layer(
     archive_writers: int | None = None,
     max_ahead: str | None = None,
     state_partitions: int | None = None,
+    poll_seconds: float = 30,
 ) -> list[StreamingQuery]:
     """Start the archiver and the metrics query over the topic ``records``.
 
+    ``users`` is the user table, or a maintained dimension whose edits the metrics
+    query follows while it runs: events processed after an edit are joined to the edited
+    table (looked up every ``poll_seconds``; such a run always waits for its end).
+    ``metrics_path`` is a folder, or a table in a database (``towerflow.sinks.jdbc``).
+
     ``checkpoint_root`` holds one checkpoint folder per query; pointing a new
     run at the same folder resumes where the last one stopped.
     ``archive_writers`` spreads each archived hour over that many tasks (see
@@ -255,21 +266,23 @@ def run_speed_layer(
         writers=archive_writers,
         max_ahead=max_ahead,
     )
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        metrics = start_table_sink(
-            speed_metrics(events, users, max_ahead=max_ahead),
-            BatchKeyedTable(metrics_path, METRIC_SCHEMA),
-            f"{checkpoint_root}/metrics",
-            available_now,
-            interval,
-            "metrics_5m",
-        )
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    queries = [archive, metrics]
+    table = BatchKeyedTable(metrics_path, METRIC_SCHEMA) if isinstance(metrics_path, str) else metrics_path
+
+    def start_metrics(current_users: DataFrame) -> StreamingQuery:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        if state_partitions:
+            spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        try:
+            rows = speed_metrics(events, current_users, max_ahead=max_ahead)
+            return start_table_sink(rows, table, f"{checkpoint_root}/metrics", available_now, interval, "metrics_5m")
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+    if isinstance(users, SnapshotTable):
+        run_with_current_users(spark, users, start_metrics, poll_seconds, cancelled=lambda: archive.exception() is not None)
+        await_all([archive])
+        return [archive]
+    queries = [archive, start_metrics(users)]
     if wait:
         await_all(queries)
     return queries
