@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from towerflow.operators.enrich import enrich
-from towerflow.operators.metrics import five_minute_metrics, hourly_metrics, rollup
+from towerflow.operators.metrics import family_metrics, five_minute_metrics, hourly_metrics, rollup
 from towerflow.operators.quota import quota_violations
 from towerflow.schemas import EVENT_SCHEMA, USER_SCHEMA
 
@@ -51,7 +51,7 @@ def as_dict(df):
 
 
 def test_five_minute_metrics(events, users):
-    got = as_dict(five_minute_metrics(enrich(events, users)))
+    got = as_dict(five_minute_metrics(events, users))
     expected = {
         ("10:00", "antenna", "A"): 51, ("10:00", "antenna", "B"): 60,
         ("10:00", "user", "u1"): 100, ("10:00", "user", "u3"): 11,
@@ -81,7 +81,7 @@ def test_hourly_metrics(events, users):
 
 def test_rollup_equals_hourly_totals_of_joined_events(events, users):
     enriched = enrich(events, users)
-    rolled = as_dict(rollup(five_minute_metrics(enriched)))
+    rolled = as_dict(rollup(family_metrics(enriched)))
     direct = as_dict(hourly_metrics(enriched, users).where(F.col("type") != "email_bytes_total"))
     assert rolled == direct
 

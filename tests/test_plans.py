@@ -6,7 +6,10 @@ from datetime import datetime, timezone
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from towerflow.functions.decode import decode_records
+from towerflow.operators.enrich import enrich, hot_devices
 from towerflow.plans import batch_queries as B
 from towerflow.plans import topic_queries as Q
 from towerflow.sources.archive import read_archive, scan_hour
@@ -71,8 +74,35 @@ def test_hourly_metrics_scan_the_archive_once(spark, data_dir):
 
 def test_payload_parsed_once(spark, data_dir):
     root = f"{data_dir}/sf0.001"
-    for df in (Q.metrics_5m(spark, root), Q.decode_events(spark, root), Q.validate_events(spark, root)):
+    for df in (Q.metrics_5m(spark, root), Q.decode_events(spark, root), Q.validation_summary(spark, root), Q.late_events(spark, root)):
         assert optimized_text(df).count("from_json(") == 1
+        assert optimized_text(df).count("try_to_timestamp(") + optimized_text(df).count("gettimestamp(") <= 1
+
+
+def test_five_minute_join_reads_sums(spark, data_dir):
+    plan = optimized_text(Q.metrics_5m(spark, f"{data_dir}/sf0.001"))
+    assert "Aggregate [window" in plan[plan.index("Join Inner") :]
+
+
+def test_a_hot_device_spreads_over_tasks(spark):
+    events = spark.range(2000).selectExpr(
+        "timestamp_seconds(id) AS timestamp", "if(id % 4 = 0, concat('d', id % 50), 'hot') AS id", "'a' AS antenna_id", "'p' AS app", "id AS bytes"
+    )
+    users = spark.range(50).selectExpr("concat('d', id) AS id", "'n' AS name", "'e' AS email", "id AS quota")
+    users = users.union(spark.sql("SELECT 'hot', 'h', 'h1', 1L UNION ALL SELECT 'hot', 'h', 'h2', 1L"))
+    assert hot_devices(events, 0.5) == ["hot"]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}  # as in a stream with a large user table
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        spread, plain = enrich(events, users, ["hot"]), enrich(events, users)
+        tasks = lambda rows: rows.where("id = 'hot'").select(F.spark_partition_id()).distinct().count()
+        assert tasks(spread) > 3 and tasks(plain) == 1
+        assert spread.exceptAll(plain).isEmpty() and plain.exceptAll(spread).isEmpty()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @pytest.mark.parametrize(

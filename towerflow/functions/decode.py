@@ -116,7 +116,8 @@ def decode_records(records: DataFrame, keep: list | None = None) -> DataFrame:
     The parse is produced by a one-row ``inline`` generator.  Filters that the
     optimizer infers downstream (a join's ``id IS NOT NULL``, a window's
     ``timestamp IS NOT NULL``) cannot be pushed below a generator, so they do
-    not copy ``from_json`` into the filter: every payload is parsed once.
+    not copy ``from_json`` into the filter: every payload is parsed once.  The
+    event time has a generator of its own, as its expression is long and many operators use it several times.
     """
     keep = [F.col(c) if isinstance(c, str) else c for c in (keep or [])]
     text = payload_text(F.col("value"))
@@ -132,9 +133,11 @@ def decode_records(records: DataFrame, keep: list | None = None) -> DataFrame:
         ),
     )
     kept = [c for c in parsed.columns if c not in ("_text", "_list")]
-    return parsed.select(*kept, "_text", _only(F.col("_text"), F.col("_list")).alias("_p")).select(
+    found = parsed.select(*kept, "_text", _only(F.col("_text"), F.col("_list")).alias("_p"))
+    time = F.struct(_event_time(F.col("_text"), F.col("_p")).alias("timestamp"))
+    return found.select(*kept, "_p", F.inline(F.array(time))).select(
         *kept,
-        _event_time(F.col("_text"), F.col("_p")).alias("timestamp"),
+        "timestamp",
         F.col("_p.id").alias("id"),
         F.col("_p.antenna_id").alias("antenna_id"),
         F.col("_p.app").alias("app"),

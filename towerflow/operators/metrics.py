@@ -75,9 +75,25 @@ def antenna_app_totals(events: DataFrame, size: str = BATCH_WINDOW) -> DataFrame
     )
 
 
-def five_minute_metrics(enriched: DataFrame, size: str = SPEED_WINDOW) -> DataFrame:
-    """The speed layer's metrics: per antenna, device and app over enriched events."""
-    return family_metrics(enriched, size, SPEED_FAMILIES)
+def five_minute_metrics(
+    events: DataFrame, users: DataFrame, size: str = SPEED_WINDOW, families: dict[str, str] | None = None
+) -> DataFrame:
+    """The speed layer's metrics: per antenna, device and app over the events of known devices.
+
+    Equal to ``family_metrics`` over enriched events, but events are summed per
+    device before the join, and a sum counts as often as the user table has the
+    device.  Sums are exact; those beyond 64 bits are null.
+    """
+    families = families or SPEED_FAMILIES
+    keys = list(dict.fromkeys(["id", *families.values()]))
+    exact = F.sum(F.col("bytes").cast("decimal(38,0)"))
+    summed = events.where("id IS NOT NULL").groupBy(F.window("timestamp", size).alias("window"), *keys).agg(exact.alias("bytes"))
+    known = users.groupBy(F.col("id").alias("user_id")).agg(F.count("*").alias("rows"))
+    joined = summed.join(known, F.col("id") == F.col("user_id")).select(
+        F.col("window.start").alias("timestamp"), *keys, (F.col("bytes") * F.col("rows")).alias("bytes")
+    )
+    totals = unpivot_families(joined, families).groupBy("timestamp", "type", "id").agg(F.sum("value").try_cast("long").alias("value"))
+    return totals.select(*METRIC_COLUMNS)
 
 
 def select_family(metrics: DataFrame, label: str) -> DataFrame:

@@ -44,8 +44,17 @@ def _validated(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_events(spark: SparkSession, root: str) -> DataFrame:
     """Each record's first validation failure, or null when it is usable."""
-    quarantine_topic(spark, root, new_work_dir(spark, "quarantine"))
-    return _validated(spark, root).select("partition", "offset", "reason")
+    return record_outcomes(spark, root, new_work_dir(spark, "outcomes")).select("partition", "offset", "reason")
+
+
+def record_outcomes(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write every record's ``partition, offset, arrived_at, reason`` to the new folder ``path``, with the ``value`` of unusable ones.
+
+    The topic is decoded once; rows with a reason are the quarantine.
+    """
+    kept = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    _validated(spark, root).select("partition", "offset", "arrived_at", "reason", kept).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def quarantine_topic(spark: SparkSession, root: str, quarantine_path: str) -> DataFrame:
@@ -104,25 +113,21 @@ def quota_alert_lead_time(spark: SparkSession, root: str) -> DataFrame:
     return alert_lead_time(inputs.decoded_topic(spark, root), inputs.users(spark, root))
 
 
-def enriched_topic_events(spark: SparkSession, root: str) -> DataFrame:
-    return enrich(inputs.topic_events(spark, root), inputs.users(spark, root))
-
-
-def metrics_5m(spark: SparkSession, root: str) -> DataFrame:
-    """Five-minute totals per antenna, device and app over enriched topic events, all windows."""
-    return M.five_minute_metrics(enriched_topic_events(spark, root))
+def metrics_5m(spark: SparkSession, root: str, families: dict[str, str] | None = None) -> DataFrame:
+    """Five-minute totals per antenna, device and app over topic events of known devices, all windows."""
+    return M.five_minute_metrics(inputs.topic_events(spark, root), inputs.users(spark, root), families=families)
 
 
 def antenna_bytes_5m(spark: SparkSession, root: str) -> DataFrame:
-    return M.family_metrics(enriched_topic_events(spark, root), "5 minutes", {ANTENNA_BYTES: "antenna_id"})
+    return metrics_5m(spark, root, {ANTENNA_BYTES: "antenna_id"})
 
 
 def user_bytes_5m(spark: SparkSession, root: str) -> DataFrame:
-    return M.family_metrics(enriched_topic_events(spark, root), "5 minutes", {USER_BYTES: "id"})
+    return metrics_5m(spark, root, {USER_BYTES: "id"})
 
 
 def app_bytes_5m(spark: SparkSession, root: str) -> DataFrame:
-    return M.family_metrics(enriched_topic_events(spark, root), "5 minutes", {APP_BYTES: "app"})
+    return metrics_5m(spark, root, {APP_BYTES: "app"})
 
 
 def rollup_hourly(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ own rows instead of adding a second copy.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,13 +161,15 @@ def speed_metrics(
     size: str = SPEED_WINDOW,
     delay: str = WATERMARK_DELAY,
     max_ahead: str | None = None,
+    hot_devices: Sequence[str] = (),
 ) -> DataFrame:
     """Windowed byte totals of enriched events, closed by an event-time watermark.
 
     The watermark is set after the join, so unknown devices do not move it.
+    ``hot_devices`` are spread over several tasks in the join (see ``enrich``).
     ``max_ahead`` optionally bounds plausible event times (see ``plausible_times``).
     """
-    enriched = plausible_times(enrich(events, users), max_ahead).withWatermark("timestamp", delay)
+    enriched = plausible_times(enrich(events, users, hot_devices), max_ahead).withWatermark("timestamp", delay)
     return family_metrics(enriched, size, families or SPEED_FAMILIES)
 
 
@@ -235,6 +237,7 @@ def run_speed_layer(
     max_ahead: str | None = None,
     state_partitions: int | None = None,
     poll_seconds: float = 30,
+    hot_devices: Sequence[str] = (),
 ) -> list[StreamingQuery]:
     """Start the archiver and the metrics query over the topic ``records``.
 
@@ -252,7 +255,8 @@ def run_speed_layer(
     ``state_partitions`` sets the state store's partition count when the
     metrics checkpoint is new (it is read from ``spark.sql.shuffle.partitions``
     at that moment and kept by the checkpoint afterwards); size it for the
-    expected number of open (window, family, id) keys.
+    expected number of open (window, family, id) keys.  ``hot_devices`` names
+    devices that send a large share of all events, if the user table is too large to be broadcast.
     """
     use_utc(spark)
     events = decoded_stream(records)
@@ -273,7 +277,7 @@ def run_speed_layer(
         if state_partitions:
             spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
         try:
-            rows = speed_metrics(events, current_users, max_ahead=max_ahead)
+            rows = speed_metrics(events, current_users, max_ahead=max_ahead, hot_devices=hot_devices)
             return start_table_sink(rows, table, f"{checkpoint_root}/metrics", available_now, interval, "metrics_5m")
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", previous)
