@@ -15,7 +15,12 @@ TEXT_BYTES = 1_000_000
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows that hold about ``TEXT_BYTES`` of text each."""
+    """Cut a batch into runs of rows that hold about ``TEXT_BYTES`` of text each.
+
+    Between batches, Arrow's allocator gives back what it no longer needs: workers
+    live on after their task, and would keep the memory of their largest batch.
+    """
+    pa.default_memory_pool().release_unused()
     if not batch.num_rows:
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -23,6 +28,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
     starts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), batch.num_rows]
     for start, end in zip(starts, starts[1:]):
         yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
