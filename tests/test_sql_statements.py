@@ -54,6 +54,8 @@ JOB_CASES = [
     (S.stream_quota_violations, S.STREAM_QUOTA_VIOLATIONS_SQL),
     (S.stream_jdbc_sink, S.STREAM_JDBC_SINK_SQL),
     (S.speed_job, S.SPEED_JOB_SQL),
+    (S.stream_corrected_metrics_5m, S.STREAM_CORRECTED_METRICS_5M_SQL),
+    (S.stream_open_windows, S.STREAM_OPEN_WINDOWS_SQL),
     (J.batch_job, J.BATCH_JOB_SQL),
     (J.batch_jdbc_sink, J.BATCH_JDBC_SINK_SQL),
     (J.batch_backfill, J.BATCH_BACKFILL_SQL),

@@ -21,6 +21,8 @@ from towerflow.sources.archive import read_archive
 from towerflow.sources.tables import table_path
 from towerflow.sources.topic import stream_topic_files
 from towerflow.streaming import speed
+from towerflow.streaming.corrections import CorrectedMetrics
+from towerflow.streaming.open_windows import open_windows
 
 
 def topic_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -115,6 +117,22 @@ def speed_job(spark: SparkSession, root: str) -> DataFrame:
     return BatchKeyedTable(f"{work}/bytes", METRIC_SCHEMA).read(spark)
 
 
+def stream_corrected_metrics_5m(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute totals of closed windows, as published and as corrected by late events."""
+    work = new_work_dir(spark, "corrected")
+    metrics = CorrectedMetrics(f"{work}/metrics", f"{work}/checkpoint")
+    speed.await_all([metrics.start(topic_stream(spark, root), lambda: inputs.users(spark, root), available_now=True)])
+    return metrics.read(spark)
+
+
+def stream_open_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Totals so far of the five-minute windows that the speed layer has not published yet."""
+    work = new_work_dir(spark, "open-windows")
+    rows = speed.speed_metrics(speed.timely_events(topic_stream(spark, root)), inputs.users(spark, root))
+    speed.await_all([speed.start_append(rows, f"{work}/out", f"{work}/checkpoint", available_now=True)])
+    return open_windows(spark, f"{work}/checkpoint")
+
+
 # SQL statements of what the jobs above return (see towerflow.plans.sql_common).
 
 ARCHIVE_EVENTS_SQL = "WITH " + DECODED_TOPIC + """
@@ -145,3 +163,29 @@ usage AS (
 SELECT email, usage, quota, "timestamp" FROM usage
 WHERE usage > quota
   AND epoch_us("timestamp") + 3600000000 <= (SELECT epoch_us(max("timestamp")) - 60000000 FROM enriched)"""
+
+
+# Events of known devices with their arrival, once per family.
+_ARRIVED = "WITH " + DECODED_TOPIC + f""",
+joined AS (
+  SELECT d."timestamp" AS t, d.id AS device, d.antenna_id, d.app, d.bytes, d.arrived_at
+  FROM decoded d JOIN user_metadata u ON d.id = u.id WHERE d."timestamp" IS NOT NULL
+), keyed AS (
+  SELECT t, arrived_at, bytes, antenna_id AS id, '{ANTENNA_BYTES}' AS type FROM joined
+  UNION ALL SELECT t, arrived_at, bytes, device, '{USER_BYTES}' FROM joined
+  UNION ALL SELECT t, arrived_at, bytes, app, '{APP_BYTES}' FROM joined
+), placed AS (SELECT *, {bucket("t", 300)} AS "timestamp" FROM keyed)"""
+
+STREAM_CORRECTED_METRICS_5M_SQL = _ARRIVED + """
+SELECT "timestamp", id, CAST(sum(bytes) AS BIGINT) AS value, type,
+       CAST(sum(bytes) FILTER (epoch_us(arrived_at) < epoch_us("timestamp") + 360000000) AS BIGINT) AS published_value
+FROM placed
+WHERE epoch_us("timestamp") + 360000000 <= (SELECT max(epoch_us("timestamp")) FROM device_messages)
+GROUP BY "timestamp", id, type"""
+
+STREAM_OPEN_WINDOWS_SQL = _ARRIVED + """,
+timely AS (SELECT * FROM placed WHERE epoch_us(t) <= epoch_us(arrived_at) + 3600000000)
+SELECT "timestamp", id, CAST(sum(bytes) AS BIGINT) AS value, type
+FROM timely
+WHERE epoch_us("timestamp") + 300000000 > (SELECT max(epoch_us(t)) FROM timely) - 60000000
+GROUP BY "timestamp", id, type"""

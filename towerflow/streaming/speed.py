@@ -154,6 +154,12 @@ def plausible_times(events: DataFrame, max_ahead: str | None) -> DataFrame:
     return events.where(F.col("timestamp") <= limit)
 
 
+def timely_events(records: DataFrame, max_ahead: str = "1 hour") -> DataFrame:
+    """Decode a stream of topic records; leave out events without a time or stamped more than ``max_ahead`` after their arrival."""
+    events = decode_records(records, keep=[F.col("timestamp").alias("arrived_at")])
+    return events.where(F.col("timestamp") <= F.col("arrived_at") + F.expr(f"INTERVAL {max_ahead}")).drop("arrived_at")
+
+
 def speed_metrics(
     events: DataFrame,
     users: DataFrame,
