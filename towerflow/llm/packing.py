@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from towerflow.llm.batches import extended, group_bounds, text_slices, whole_groups
+from towerflow.llm.batches import extended, text_slices
 from towerflow.llm.tokens import json_encoder, tokenizer_json
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -97,8 +97,7 @@ def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of ``length`` 1 to ``capacity``.
 
     Each task packs a hashed share of the pieces; all lengths occur in every
-    share, so only the last few sequences of a task stay partly empty.  A
-    sequence never spans two partitions of the result.  Columns of the two names are replaced.
+    share, so only the last few sequences of a task stay partly empty.  Columns of the two names are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
 
@@ -120,31 +119,13 @@ def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def sequences(placed: DataFrame) -> DataFrame:
     """The packed sequences: ``sequence_id, n_tokens, ids, doc_ids, offsets``.
 
-    ``placed`` is the result of ``place`` with ``ids``, whose partitions hold whole
-    sequences, so that they are put together without another shuffle.
+    ``placed`` is the result of ``place`` with ``ids``.  No group is larger than a sequence.
     """
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(gathered, whole_groups(batches, "sequence_id"))
-
-    def gathered(rows: pa.Table) -> pa.RecordBatch:
-        """Rows in order hold their sequences' ids in order: only the lists' bounds change."""
-        numbers = rows["sequence_id"].to_numpy()
-        first = group_bounds(numbers)
-        upto = np.concatenate([[0], np.cumsum(rows["length"].to_numpy())])[first]
-
-        def lists(bounds: np.ndarray, column: str) -> pa.ListArray:
-            values = rows[column].combine_chunks()
-            return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values.flatten() if column == "ids" else values)
-
-        return pa.RecordBatch.from_arrays(
-            [pa.array(numbers[first[:-1]]), pa.array(np.diff(upto)), lists(upto, "ids"), lists(first, "doc_id"), lists(first, "offset")],
-            ["sequence_id", "n_tokens", "ids", "doc_ids", "offsets"],
-        )
-
-    schema = "sequence_id long, n_tokens long, ids array<int>, doc_ids array<long>, offsets array<long>"
-    slim = placed.select("sequence_id", "offset", "length", "doc_id", "ids")
-    return slim.sortWithinPartitions("sequence_id", "offset").mapInArrow(join, schema)
+    part = F.struct("offset", "doc_id", "ids")
+    whole = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(part)).alias("parts"))
+    return whole.select(
+        "sequence_id", "n_tokens", F.flatten("parts.ids").alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
+    )
 
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
