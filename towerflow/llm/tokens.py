@@ -28,9 +28,9 @@ PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 SPACED_RUN = re.compile(f" (?:[{SPACE}]|\\Z)")
 # Characters in all pieces that one Python worker remembers before it forgets the rare ones.
 # Counting characters, not pieces, also bounds the memory for texts without spaces.
-REMEMBERED = 2_000_000
+REMEMBERED = 4_000_000
 # Uses since the last time that make a piece worth keeping.
-FREQUENT = 3
+FREQUENT = 6
 
 
 class _Index(dict):
