@@ -10,7 +10,6 @@ from towerflow.functions.time import hour_start
 from towerflow.operators import metrics as M
 from towerflow.operators.dedupe import first_deliveries
 from towerflow.operators.devices import unknown_devices
-from towerflow.operators.enrich import enrich
 from towerflow.operators.lateness import (
     delay_quantiles,
     late_by_antenna,
