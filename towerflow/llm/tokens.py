@@ -13,7 +13,7 @@ import os
 import re
 from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -79,7 +79,7 @@ class PieceEncoder:
             return
         found = self.encode_pieces([p[0] if isinstance(p, tuple) else " " + p for p in new])
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for one in found for i in one), np.uint32, int(lengths.sum()))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
         starts = len(self.ids) + np.cumsum(lengths) - lengths
         self.starts = np.concatenate([self.starts, starts])
         self.lengths = np.concatenate([self.lengths, lengths])
@@ -146,7 +146,8 @@ def json_encoder(definition: str) -> PieceEncoder:
     sizes[list(vocabulary.values())] = list(map(len, vocabulary))  # each character stands for a byte
 
     def ids_of(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+        # Unlike ``encode``, this doesn't work out where in the text each token stands.
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def encode(pieces: list[str]) -> list[list[int]]:
         found: list[list[int]] = [[]] * len(pieces)
